@@ -62,6 +62,8 @@ def norm(v, digits=6):
             return 0.0
         mag = math.floor(math.log10(abs(v)))
         return round(v, max(0, digits - 1 - mag)) if mag >= 0 else round(v, digits - mag)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
