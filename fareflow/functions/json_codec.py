@@ -45,6 +45,16 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
 
 
+# Spark hands non-string JSON tokens to a text field as their JSON text, so a
+# NaN or infinity in a text field arrives as one of these quoted tokens.
+NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"')
+
+
+def json_text(text: Column) -> Column:
+    """A JSON string field; NaN or infinity tokens count as missing."""
+    return F.when(~text.isin(*NON_FINITE_TOKENS), text)
+
+
 def json_double(text: Column) -> Column:
     """A JSON number (as text) to DOUBLE; NaN, infinities and non-numbers null."""
     v = text.try_cast("double")

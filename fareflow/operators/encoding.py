@@ -118,8 +118,8 @@ def apply_codes(df: DataFrame, table: DataFrame, cols: Sequence[str], suffix: st
     for c in cols:
         d = (table.where(F.col("column_name") == c)
              .select(F.col("value").alias("__v"), F.col("code").alias("__code")))
-        if sizes is None or sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
-            d = F.broadcast(d) if sizes is not None else d
+        if sizes is not None and sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
+            d = F.broadcast(d)
         out = (out.join(d, out[c].cast("string") == d["__v"], "left")
                   .withColumnRenamed("__code", c + suffix).drop("__v"))
     return out

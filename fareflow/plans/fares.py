@@ -193,7 +193,7 @@ def route_price_quantiles_approx(spark: SparkSession, root: str,
                     F.col("__q")[1].cast("int").alias("p90")))
 
 
-def flights_per_airline_approx(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def flights_per_airline_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct flight codes per airline (HyperLogLog++)."""
     return (fares(spark, root).where(F.col("flight").isNotNull())
             .groupBy("airline")
