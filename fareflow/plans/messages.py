@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.json_codec import (is_object, json_double, json_integral, json_text,
                                            parse_object)
-from fareflow.operators.encoding import apply_codes, first_seen_table
+from fareflow.operators.encoding import apply_codes, first_seen_table, table_sizes
 from fareflow.operators.ordering import running_aggregates
+from fareflow.session import checkpointed
 from fareflow.sources.tables import read_table
 from fareflow.spec import FARES
 
@@ -198,11 +199,13 @@ def first_seen_codes(spark: SparkSession, root: str) -> DataFrame:
 def encode_messages(decoded: DataFrame, table: DataFrame) -> DataFrame:
     """Decoded messages with first-seen codes (``<column>_code``) for the 8 fields.
 
-    One join per field against that field's dictionary; the dictionaries are
-    small, so adaptive execution broadcasts them from their measured size and
-    falls back to a shuffle join when one is large.
+    One join per field against that field's dictionary.  The dictionary is
+    checkpointed (it is the encoder's state) and its per-field sizes counted;
+    fields with a dictionary under the broadcast bound are broadcast, larger
+    ones are joined with a shuffle.
     """
-    return apply_codes(decoded, table, FARES.categorical, suffix="_code")
+    table = checkpointed(table)
+    return apply_codes(decoded, table, FARES.categorical, suffix="_code", sizes=table_sizes(table))
 
 
 def stream_encode_messages(spark: SparkSession, root: str) -> DataFrame:
