@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.ordering import positions, rank_by_count
 
-# Dictionaries with at most this many values per column are broadcast.
-BROADCAST_MAX_VALUES = 2_000_000
+# Dictionaries with at most this many values (all columns together) are broadcast.
+BROADCAST_MAX_VALUES = 1_000_000
 
 
 def long_values(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -50,21 +50,36 @@ class FrequencyCodes:
 
     def transform(self, df: DataFrame, suffix: str = "_indexed",
                   as_double: bool = True) -> DataFrame:
-        out = df
+        out = lookup_codes(df, self.table.where(F.col("value").isNotNull()), self.columns, suffix,
+                           total_values=sum(self.sizes.get(c, 0) for c in self.columns))
         for c in self.columns:
-            k = self.sizes.get(c, 0)
-            d = (self.table.where(F.col("column_name") == c)
-                 .where(F.col("value").isNotNull())
-                 .select(F.col("value").alias("__v"), F.col("code").alias("__code")))
-            if k <= BROADCAST_MAX_VALUES:
-                d = F.broadcast(d)
-            out = (out.join(d, out[c].cast("string") == d["__v"], "left")
-                      .withColumn(c + suffix, F.coalesce(F.col("__code"), F.lit(k)))
-                      .drop("__v", "__code"))
-            out = out.withColumn(c + suffix, F.col(c + suffix).cast("double" if as_double else "int"))
+            out = out.withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(self.sizes.get(c, 0)))
+                                 .cast("double" if as_double else "int"))
         return out
 
 
+def lookup_codes(df: DataFrame, table: DataFrame, cols: Sequence[str], suffix: str,
+                 total_values: int | None = None) -> DataFrame:
+    """Add ``<col><suffix>`` codes from a ``(column_name, value, code)`` table.
+
+    Every column joins the same build side on (column_name, value), so when
+    the table is broadcast (below a checked size) Spark ships it once and
+    reuses it for all columns.  Values missing from the table get null.
+    """
+    d = table.select(F.col("column_name").alias("__c"), F.col("value").alias("__v"),
+                     F.col("code").alias("__code"))
+    if total_values is not None and total_values <= BROADCAST_MAX_VALUES:
+        d = F.broadcast(d)
+    out = df
+    for i, c in enumerate(cols):
+        side = d.alias(f"__d{i}")
+        out = (out.join(side, (F.col(f"__d{i}.__c") == F.lit(c))
+                        & (out[c].cast("string") == F.col(f"__d{i}.__v")), "left")
+                  .withColumn(c + suffix, F.col(f"__d{i}.__code"))
+                  .drop(F.col(f"__d{i}.__c")).drop(F.col(f"__d{i}.__v")).drop(F.col(f"__d{i}.__code")))
+    return out
+
+
 def fit_frequency_codes(df: DataFrame, cols: Sequence[str]) -> FrequencyCodes:
     """Fit frequency codes for ``cols`` in one pass over ``df``.
 
@@ -112,17 +127,11 @@ def apply_codes(df: DataFrame, table: DataFrame, cols: Sequence[str], suffix: st
                 sizes: dict[str, int] | None = None) -> DataFrame:
     """Replace values by codes from a ``(column_name, value, code)`` table.
 
-    Nulls and values missing from the table get a null code.
+    Nulls and values missing from the table get a null code.  The table is
+    broadcast once for all columns when its checked size allows.
     """
-    out = df
-    for c in cols:
-        d = (table.where(F.col("column_name") == c)
-             .select(F.col("value").alias("__v"), F.col("code").alias("__code")))
-        if sizes is not None and sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
-            d = F.broadcast(d)
-        out = (out.join(d, out[c].cast("string") == d["__v"], "left")
-                  .withColumnRenamed("__code", c + suffix).drop("__v"))
-    return out
+    total = sum(sizes.get(c, 0) for c in cols) if sizes is not None else None
+    return lookup_codes(df, table, cols, suffix, total_values=total)
 
 
 def table_sizes(table: DataFrame) -> dict[str, int]:

@@ -164,6 +164,11 @@ def fit_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train on the hash split, store the model, reload it and predict held-out fares."""
+    return scored_holdout(spark, root, model_path).select("row_id", "price", "prediction", "residual")
+
+
+def scored_holdout(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Held-out rows with prediction and residual, keeping airline and class for segments."""
     data, prep = _prepared_model_rows(spark, root, scale=True)
     train = is_train(FARES.key, FARES.train_fraction, FARES.seed)
     model = fit_least_squares(data.where(train), prep.features, FARES.target)
@@ -178,7 +183,7 @@ def holdout_predictions(spark: SparkSession, root: str, model_path: str | None =
 
 def holdout_error_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Held-out error of the price model per airline and class."""
-    pred = holdout_predictions(spark, root)
+    pred = scored_holdout(spark, root)
     return (pred.groupBy("airline", "class")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.avg(F.col("residual") * F.col("residual")).alias("mse"),
