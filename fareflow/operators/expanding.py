@@ -142,7 +142,7 @@ def _schema_of(df: DataFrame, cols: Sequence[str]) -> list[str]:
 def expanding_least_squares(df: DataFrame, features: Sequence[str], label: str, order: str,
                             within: Sequence[str] = (), keep: Sequence[str] = (),
                             include_current: bool = True, initial_state: DataFrame | None = None,
-                            rows_per_block: int = 50_000, max_blocks: int = 1024,
+                            rows_per_block: int = 50_000, max_blocks: int = 65536,
                             min_blocks: int | None = None,
                             rcond: float = RCOND) -> tuple[DataFrame, DataFrame]:
     """Score every row of ``df`` with a least-squares fit over its history.

@@ -5,7 +5,8 @@ whole table into one task, and one partitioned by a hot key (a producer or an
 airline that holds a third of the rows) does the same for that key.  The
 operators here cut the order key into balanced ranges ("blocks") instead:
 
-1. quantile boundaries of the key, from one approximate-percentile aggregate;
+1. quantile boundaries of the key: a row count fixes the number of blocks,
+   then one approximate-percentile aggregate returns the split points;
 2. each row's block, found by binary search (``Bucketizer``) on the JVM;
 3. one small aggregate per (group, block), combined in block order by a
    window over at most ``max_blocks`` rows per group (the carry);
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 DEFAULT_ROWS_PER_BLOCK = 200_000
-DEFAULT_MAX_BLOCKS = 1024
+DEFAULT_MAX_BLOCKS = 65536
 # Carry tables at most this long are broadcast; longer ones are shuffled.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -35,24 +36,21 @@ def block_boundaries(df: DataFrame, key: str, rows_per_block: int = DEFAULT_ROWS
                      max_blocks: int = DEFAULT_MAX_BLOCKS, min_blocks: int = 1) -> list[float]:
     """Increasing split points that cut ``key`` into about equal-count ranges.
 
-    One aggregate returns the row count and a fine quantile grid; the number
-    of blocks follows from the count, so the list is bounded by ``max_blocks``.
+    The row count fixes the number of blocks (about ``rows_per_block`` rows
+    each, at least ``min_blocks``, at most ``max_blocks``); one approximate
+    percentile aggregate then returns just those split points, so the list
+    sent back is bounded by ``max_blocks``.  A single block needs no split
+    points and no second pass.
     """
-    grid = max(2, max_blocks)
-    probs = [i / grid for i in range(1, grid)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(F.col(key).cast("double"), probs,
-                                     max(10000, 4 * grid)).alias("q")).first()
-    n = int(row["n"] or 0)
-    if n == 0 or not row["q"]:
-        return []
+    n = df.count()
     blocks = min(max_blocks, max(min_blocks, math.ceil(n / rows_per_block)))
-    if blocks <= 1:
+    if n == 0 or blocks <= 1:
         return []
-    step = grid / blocks
-    picks = [row["q"][min(len(probs) - 1, int(round(step * i)) - 1)] for i in range(1, blocks)]
+    probs = [i / blocks for i in range(1, blocks)]
+    q = df.agg(F.percentile_approx(F.col(key).cast("double"), probs,
+                                   max(10000, 4 * blocks)).alias("q")).first()["q"]
     out: list[float] = []
-    for v in picks:
+    for v in q or []:
         if v is not None and (not out or v > out[-1]):
             out.append(float(v))
     return out
