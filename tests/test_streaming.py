@@ -46,3 +46,10 @@ def test_stream_equals_batch_after_restart(spark, sf0001, tmp_path):
     assert (m.code_s == m.code_b).all()
     q = tables.read(spark, "quarantine").count()
     assert q + tables.read(spark, "encoded").count() == n
+
+
+def test_live_airline_counts_follow_results(spark, sf0001, tmp_path):
+    from fareflow.plans.stream_jobs import live_airline_counts
+    counts = live_airline_counts(spark, sf0001, str(tmp_path / "out")).toPandas()
+    exp = S.airline_prediction_counts(spark, sf0001).toPandas()
+    assert dict(zip(counts.airline, counts.n)) == dict(zip(exp.airline, exp.n))
