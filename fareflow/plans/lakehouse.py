@@ -202,7 +202,8 @@ def train_gold(spark: SparkSession, paths: LayerPaths, experiment: str = EXPERIM
     """Train price on the stored gold table, record the run and store the model.
 
     MSE compares the prediction with price; MAE compares it with the
-    price-rank label, as the original lakehouse job reported it.
+    price-rank label.  That mixed pairing is kept on purpose so the recorded
+    runs stay comparable with the job's earlier runs.
     """
     gold = read_layer(spark, paths.gold)
     train = is_train("row_id", FARES.train_fraction, FARES.seed)
