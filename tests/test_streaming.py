@@ -53,3 +53,34 @@ def test_live_airline_counts_follow_results(spark, sf0001, tmp_path):
     counts = live_airline_counts(spark, sf0001, str(tmp_path / "out")).toPandas()
     exp = S.airline_prediction_counts(spark, sf0001).toPandas()
     assert dict(zip(counts.airline, counts.n)) == dict(zip(exp.airline, exp.n))
+
+
+def test_decode_quarantine_and_dedupe_streams_resume(spark, sf0001, tmp_path):
+    from fareflow.plans import messages as M
+    from fareflow.streaming import decode as D
+
+    raw = spark.read.parquet(f"{sf0001}/raw_messages.parquet")
+    n = raw.count()
+    topic = str(tmp_path / "raw_topic")
+    os.makedirs(topic)
+    cuts = [0, n // 2, n + 1]
+    out = str(tmp_path / "out")
+    src = lambda: raw_topic_stream(spark, topic + "/*", max_files_per_trigger=1)
+
+    def run_all():
+        D.run(D.start_decode_stream(src(), out + "/decoded", out + "/_ck_decoded"))
+        D.run(D.start_quarantine_stream(src(), out + "/quarantine", out + "/_ck_quarantine"))
+        D.run(D.start_dedupe_stream(spark, src(), out))
+
+    _write_part(spark, raw, cuts[0], cuts[1], topic, 0)
+    run_all()
+    _write_part(spark, raw, cuts[1], cuts[2], topic, 1)
+    run_all()
+
+    decoded = spark.read.parquet(out + "/decoded")
+    assert decoded.count() == M.decode_messages(raw).count()
+    assert decoded.exceptAll(M.decode_messages(raw)).count() == 0
+    assert spark.read.parquet(out + "/quarantine").count() == M.quarantine_messages(raw).count()
+    got = D.deduped(spark, out)
+    exp = M.dedupe_redeliveries(raw)
+    assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
