@@ -88,8 +88,10 @@ def fit_frequency_codes(df: DataFrame, cols: Sequence[str]) -> FrequencyCodes:
     the encoder's fitted state, read by one join per column, and is small
     (one row per distinct value).
     """
+    # One row per distinct value: small next to the rows, and read twice
+    # (the tie-size check and the ranking), so it is kept.
     counts = (long_values(df, cols)
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))).persist()
     nonnull = counts.where(F.col("value").isNotNull())
     ranked = rank_by_count(nonnull, "column_name", "value", "n", "code")
     sizes_df = nonnull.groupBy("column_name").agg(F.count(F.lit(1)).alias("k"))
@@ -105,6 +107,7 @@ def fit_frequency_codes(df: DataFrame, cols: Sequence[str]) -> FrequencyCodes:
     sizes = {r["column_name"]: int(r["k"]) for r in
              table.groupBy("column_name")
                   .agg(F.count("value").alias("k")).collect()}
+    counts.unpersist()
     return FrequencyCodes(table=table, sizes=sizes, columns=tuple(cols))
 
 

@@ -141,16 +141,56 @@ def positions(df: DataFrame, order: str, name: str = "position",
     return out.withColumn(name, F.col(name).cast("long"))
 
 
-def rank_by_count(counts: DataFrame, group: str, value: str, n: str, out: str = "code") -> DataFrame:
+def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """0-based position of each row in a total order of any column types.
+
+    Rows are range-partitioned and sorted by ``order`` (Spark samples the
+    bounds, so every partition holds about the same number of rows whatever
+    the key distribution), numbered inside their partition, and shifted by
+    the row counts of the partitions before them.  The numbered rows are
+    checkpointed so the counts and the numbering come from the same layout.
+    """
+    from fareflow.session import checkpointed, default_parallelism
+    spark = df.sparkSession
+    parts = partitions or 4 * default_parallelism(spark)
+    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("__rid", F.monotonically_increasing_id()))
+    ranged = checkpointed(ranged)
+    part = F.shiftright(F.col("__rid"), 33)
+    local = F.col("__rid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ranged.groupBy(part.alias("__p")).agg(F.count(F.lit(1)).alias("__c"))
+    # At most ``parts`` rows: one per range partition.
+    offsets = counts.select("__p", F.coalesce(F.sum("__c").over(
+        Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    return (ranged.withColumn("__p", part).join(F.broadcast(offsets), "__p")
+            .withColumn(name, F.col("__off") + local).drop("__p", "__off", "__rid"))
+
+
+# Ties of one count within one group larger than this are ranked by a
+# range-partitioned sort instead of one window task.
+MAX_TIE_GROUP = 1_000_000
+
+
+def rank_by_count(counts: DataFrame, group: str, value: str, n: str, out: str = "code",
+                  max_tie_group: int = MAX_TIE_GROUP) -> DataFrame:
     """Rank values by descending ``n`` then ascending ``value``, from 0, per group.
 
     rank = (values with a larger count) + (position among values of equal
     count).  The first term comes from the histogram of counts, which has at
-    most about sqrt(2 * rows) entries per group; the second is a window per
-    (group, count), so no group of values is sorted in one task as a whole
-    unless all its values share one count.
+    most about sqrt(2 * rows) entries per group.  The second is a window per
+    (group, count) when every such tie group is below ``max_tie_group``
+    (checked on the histogram); otherwise all values are ranked by a
+    range-partitioned global sort, so a long tail of values sharing one
+    count is still spread over many tasks.
     """
     hist = counts.groupBy(group, n).agg(F.count(F.lit(1)).alias("__m"))
+    largest = hist.agg(F.max("__m")).first()[0] or 0
+    if largest > max_tie_group:
+        pos = sorted_positions(counts, [F.col(group), F.col(n).desc(), F.col(value)], "__pos")
+        starts = pos.groupBy(group).agg(F.min("__pos").alias("__start"))
+        return (pos.join(starts, group).withColumn(out, F.col("__pos") - F.col("__start"))
+                .drop("__pos", "__start"))
     larger = Window.partitionBy(group).orderBy(F.col(n).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     hist = hist.select(group, n, F.coalesce(F.sum("__m").over(larger), F.lit(0)).alias("__before"))

@@ -37,3 +37,15 @@ def test_rank_by_count_ties_by_value(spark):
                                     ("d", "x", 1)], "col string, value string, n long")
     got = {(r.col, r.value): r.code for r in rank_by_count(counts, "col", "value", "n").collect()}
     assert got == {("c", "z"): 0, ("c", "a"): 1, ("c", "b"): 2, ("c", "10"): 3, ("c", "9"): 4, ("d", "x"): 0}
+
+
+def test_rank_by_count_sorted_path_matches_window(spark):
+    rng = np.random.default_rng(5)
+    vals = [f"v{i:04d}" for i in range(400)]
+    rows = [("c", v, int(rng.integers(1, 4))) for v in vals] + [("d", v, 1) for v in vals[:50]]
+    counts = spark.createDataFrame(rows, "col string, value string, n long")
+    a = {(r.col, r.value): r.code for r in rank_by_count(counts, "col", "value", "n").collect()}
+    b = {(r.col, r.value): r.code for r in rank_by_count(counts, "col", "value", "n", max_tie_group=10).collect()}
+    assert a == b
+    exp = sorted([r for r in rows if r[0] == "c"], key=lambda r: (-r[2], r[1]))
+    assert [a[("c", r[1])] for r in exp] == list(range(400))
