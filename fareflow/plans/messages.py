@@ -300,3 +300,26 @@ SELECT column_name, value,
        first_offset
 FROM f
 """
+
+
+def envelope(encoded: DataFrame) -> DataFrame:
+    """Each message with its original record and its encoded copy nested side by side.
+
+    not_transformed holds the decoded fields as received; transformed holds
+    the same record with category values replaced by their codes.
+    """
+    original = F.struct(F.col(FARES.key).alias(FARES.message_id_key),
+                        *[F.col(c) for c in FARES.categorical],
+                        *[F.col(c) for c in FARES.numeric], F.col(FARES.target))
+    coded = F.struct(F.col(FARES.key).alias(FARES.message_id_key),
+                     *[F.col(c + "_code").alias(c) for c in FARES.categorical],
+                     *[F.col(c) for c in FARES.numeric], F.col(FARES.target))
+    return encoded.select("msg_offset", original.alias("not_transformed"), coded.alias("transformed"))
+
+
+def envelope_json(encoded: DataFrame) -> DataFrame:
+    """The envelope as keyed JSON messages for the processing topic."""
+    env = envelope(encoded)
+    return env.select("msg_offset", F.lit("1").alias("key"),
+                      F.to_json(F.struct("not_transformed", "transformed"),
+                                {"ignoreNullFields": "false"}).alias("value"))

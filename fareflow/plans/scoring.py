@@ -98,6 +98,31 @@ def expanding_price_fit(spark: SparkSession, root: str) -> DataFrame:
                          (err * err).alias("squared_error"))
 
 
+def first_seen_encode_fares(spark: SparkSession, root: str) -> DataFrame:
+    """First-appearance codes of the fare export's category columns in row_id order.
+
+    Exact repeated rows count once; a value's code is the number of distinct
+    values of its column first seen at a lower row_id; null stays null.
+    """
+    from fareflow.operators.encoding import apply_codes, first_seen_table, table_sizes
+    rows = dedupe_rows(fares(spark, root))
+    table = checkpointed(first_seen_table(rows, FARES.categorical, FARES.key))
+    coded = apply_codes(rows, table, FARES.categorical, suffix="_code", sizes=table_sizes(table))
+    return coded.select(FARES.key, *[F.col(c + "_code").cast("int").alias(c + "_code") for c in FARES.categorical],
+                        *FARES.numeric, FARES.target)
+
+
+FIRST_SEEN_ENCODE_FARES_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM fares), "
+    + ", ".join(
+        f"f_{c} AS (SELECT {c} AS v, CAST(row_number() OVER (ORDER BY min(row_id)) - 1 AS INTEGER) AS code "
+        f"FROM d WHERE {c} IS NOT NULL GROUP BY {c})" for c in FARES.categorical)
+    + " SELECT d.row_id, "
+    + ", ".join(f"f_{c}.code AS {c}_code" for c in FARES.categorical)
+    + ", d.duration, d.days_left, d.price FROM d "
+    + " ".join(f"LEFT JOIN f_{c} ON d.{c} = f_{c}.v" for c in FARES.categorical))
+
+
 SEED_FEATURES = [FARES.key, *FARES.categorical, *FARES.numeric]
 
 

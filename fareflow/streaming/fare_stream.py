@@ -7,7 +7,8 @@ for each micro-batch, in ``foreachBatch``:
 2. grows the first-seen category dictionary: values not seen in earlier
    batches get the next codes of their field, in offset order, and codes
    never change once given;
-3. publishes the encoded messages (original fields plus codes);
+3. publishes the encoded messages, flat and as JSON envelopes holding the
+   original record next to its encoded copy (the processing topic);
 4. scores every eligible message with a least-squares fit over all history
    including it, starting from the model state the previous batch stored;
 5. publishes each score twice, as a full result and as an error metric, and
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from fareflow.operators.encoding import apply_codes, long_values, table_sizes
 from fareflow.operators.ordering import positions
-from fareflow.plans.messages import decode_messages, quarantine_messages
+from fareflow.plans.messages import decode_messages, envelope_json, quarantine_messages
 from fareflow.plans.scoring import fanout, score_encoded
 from fareflow.spec import FARES
 
@@ -121,6 +122,7 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
                               sizes=table_sizes(dictionary))
         encoded.write.mode("overwrite").parquet(tables.batch_path("encoded", batch_id))
         encoded = spark.read.parquet(tables.batch_path("encoded", batch_id))
+        envelope_json(encoded).write.mode("overwrite").parquet(tables.batch_path("processing", batch_id))
 
         prior = tables.read(spark, "model_state", before=batch_id)
         if prior is not None:

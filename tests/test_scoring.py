@@ -119,3 +119,23 @@ def test_warm_start_model(spark, sf0001):
     for name, b in zip(S.SEED_FEATURES, beta):
         assert got[name] == pytest.approx(b, rel=1e-6, abs=1e-9)
     assert got["intercept"] == pytest.approx(y.mean() - xm @ beta, rel=1e-6)
+
+
+def test_first_seen_encode_fares_matches_sql(spark, sf001):
+    from tests.conftest import assert_same, duck
+    assert_same(S.first_seen_encode_fares(spark, sf001), duck(sf001), S.FIRST_SEEN_ENCODE_FARES_SQL)
+
+
+def test_envelope_and_vectors(spark, sf0001):
+    import json
+    from fareflow.operators.features import assemble_features, vector_element
+    from fareflow.plans import messages as M
+    enc = S.stream_encode_messages(spark, sf0001)
+    env = M.envelope_json(enc).limit(20).collect()
+    for r in env:
+        obj = json.loads(r.value)
+        assert set(obj) == {"not_transformed", "transformed"}
+        assert obj["not_transformed"]["Unnamed: 0"] == obj["transformed"]["Unnamed: 0"]
+    df = spark.createDataFrame([(1.0, 2.0), (None, 3.0)], "a double, b double")
+    v = assemble_features(df, ["a", "b"], as_vector=True).select(vector_element("features", 1).alias("x"))
+    assert [r.x for r in v.collect()] == [2.0, None]
