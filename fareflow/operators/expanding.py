@@ -169,7 +169,11 @@ def expanding_least_squares(df: DataFrame, features: Sequence[str], label: str,
     rows = checkpointed(rows)
     bounds = block_boundaries(rows, order, rows_per_block, max_blocks,
                               min_blocks or default_parallelism(spark))
-    rows = with_blocks(rows, order, bounds)
+    # One task per block: an explicit partition count keeps adaptive
+    # execution from merging the (small) block shuffles into one task, and
+    # the summary and scoring stages reuse this partitioning.
+    parts = 2 * max(len(bounds) + 1, default_parallelism(spark))
+    rows = with_blocks(rows, order, bounds).repartition(parts, *group, BLOCK)
 
     gtypes = _schema_of(base, group)
     state_schema = ", ".join(gtypes + [f"`{BLOCK}` int", "n bigint", "mean array<double>",
@@ -220,8 +224,9 @@ def expanding_least_squares(df: DataFrame, features: Sequence[str], label: str,
         out["prediction"] = preds
         return out
 
+    block_starts = starts.where(F.col(BLOCK) != FINAL_BLOCK).repartition(parts, *group, BLOCK)
     scored = (rows.groupBy(*group, BLOCK)
-              .cogroup(starts.where(F.col(BLOCK) != FINAL_BLOCK).groupBy(*group, BLOCK))
+              .cogroup(block_starts.groupBy(*group, BLOCK))
               .applyInPandas(score, out_schema))
     scored = (scored.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
               .withColumnRenamed("__y", label))
