@@ -25,6 +25,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 
 
 def test_strict_number_rules(spark):
+    # Numeric text made up for the test, covering each rule.
     rows = [("13.5",), (" 7\t",), ("7,512",), ("NA",), ("",), (None,), ("-2.9",), ("+4",),
             (".5",), ("x12",), ("99999999999",), ("13210.30",)]
     df = spark.createDataFrame(rows, "v string")
