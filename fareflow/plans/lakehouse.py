@@ -327,6 +327,26 @@ def _latest_version(spark: SparkSession, table_path: str) -> int:
     return best
 
 
+def price_changes(target: DataFrame, source: DataFrame, key: str = "row_id") -> DataFrame:
+    """Ids present in both tables with their old and new price and the change."""
+    old = target.select(key, F.col("price").alias("export_price"))
+    new = source.select(key, F.col("price").alias("landed_price"))
+    change = F.col("landed_price") - F.col("export_price")
+    return (old.join(new, key, "inner")
+            .select(key, "export_price", "landed_price", change.alias("change"),
+                    F.when(F.col("export_price") != 0, change / F.col("export_price")).alias("relative_change")))
+
+
+def landed_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Re-landed fare ids and how their price changed against the fare export.
+
+    The export side is deduplicated (copies share an id), and the landed
+    side holds the rows an upsert would apply, so this previews what a merge
+    changes.  Both sides are keyed by row_id and joined once.
+    """
+    return price_changes(dedupe_rows(fares(spark, root)), upsert_source(landed(spark, root)))
+
+
 def silver_upsert_landed(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge the landing batch into the typed fare table by id (idempotent)."""
     path = table_path or work_dir(spark, "fare_table")
@@ -432,3 +452,16 @@ SELECT * FROM src
 UNION ALL
 SELECT * FROM tgt WHERE row_id NOT IN (SELECT row_id FROM src)
 """
+
+LANDED_PRICE_CHANGES_SQL = f"""
+WITH src AS (
+  SELECT DISTINCT {_sql_id('_c0')} AS row_id, {_CATS}, {_sql_float('duration', 'DOUBLE')} AS duration,
+         {_sql_int('days_left')} AS days_left, {_sql_int('price')} AS price
+  FROM landed_fares
+  WHERE {_REQUIRED} AND {_sql_float('duration')} IS NOT NULL AND {_sql_int('days_left')} IS NOT NULL
+    AND {_sql_int('price')} IS NOT NULL AND {_sql_id('_c0')} IS NOT NULL),
+tgt AS (SELECT DISTINCT * FROM fares)
+SELECT t.row_id, t.price AS export_price, s.price AS landed_price, s.price - t.price AS change,
+       CASE WHEN t.price <> 0 THEN (s.price - t.price) / t.price END AS relative_change
+FROM tgt t JOIN src s USING (row_id)
+"""

@@ -230,6 +230,23 @@ def stream_error_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return errors_by_airline(valid_results(scored_results(spark, root)))
 
 
+def hourly_errors(results: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Scorer error per hour of send time: scored messages, MSE and MAE."""
+    sent = decoded.select("msg_offset", "sent_at")
+    err = F.col("true_value") - F.col("predicted_value")
+    return (valid_results(results).join(sent, "msg_offset", "inner")
+            .groupBy(F.window("sent_at", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("scored"), F.avg(err * err).alias("mse"),
+                 F.avg(F.abs(err)).alias("mae"))
+            .select(F.col("w.start").alias("window_start"), "scored", "mse", "mae"))
+
+
+def stream_hourly_error(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the stream scorer per hour of send time, to watch the model drift."""
+    from fareflow.plans.messages import message_decode
+    return hourly_errors(scored_results(spark, root), message_decode(spark, root))
+
+
 RESULT_TOPIC = "model_results"
 METRIC_TOPIC = "metrics"
 

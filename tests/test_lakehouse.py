@@ -100,3 +100,7 @@ def test_bronze_from_csv_keeps_text(spark, sf0001, tmp_path):
     expected = src.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                             for c in src.columns])
     assert bronze.exceptAll(expected).count() == 0 and expected.exceptAll(bronze).count() == 0
+
+
+def test_landed_price_changes_matches_sql(spark, sf001):
+    assert_same(L.landed_price_changes(spark, sf001), duck(sf001), L.LANDED_PRICE_CHANGES_SQL)

@@ -139,3 +139,15 @@ def test_envelope_and_vectors(spark, sf0001):
     df = spark.createDataFrame([(1.0, 2.0), (None, 3.0)], "a double, b double")
     v = assemble_features(df, ["a", "b"], as_vector=True).select(vector_element("features", 1).alias("x"))
     assert [r.x for r in v.collect()] == [2.0, None]
+
+
+def test_hourly_error_matches_pandas(spark, sf0001, scored):
+    _, res = scored
+    raw = pd.read_parquet(f"{sf0001}/raw_messages.parquet")[["msg_offset", "sent_at"]]
+    m = res.merge(raw, on="msg_offset")
+    m["hour"] = pd.to_datetime(m.sent_at).dt.tz_localize(None).dt.floor("h")
+    m["se"] = (m.true_value - m.predicted_value) ** 2
+    exp = m.groupby("hour").agg(scored=("se", "size"), mse=("se", "mean"))
+    got = S.stream_hourly_error(spark, sf0001).toPandas().set_index("window_start").sort_index()
+    assert list(got.scored) == list(exp.scored)
+    assert np.allclose(got.mse.to_numpy(), exp.mse.to_numpy(), rtol=1e-9)
