@@ -72,20 +72,30 @@ def scored_results(spark: SparkSession, root: str) -> DataFrame:
     return checkpointed(score_encoded(stream_encode_messages(spark, root))[0])
 
 
-def out_of_sample_stream_score(spark: SparkSession, root: str) -> DataFrame:
-    """Predict each message from a fit on strictly earlier messages only."""
-    res, _ = score_encoded(stream_encode_messages(spark, root), include_current=False)
-    return res.select("msg_offset", "true_value", "predicted_value", "squared_error")
+AIRLINE_FEATURES = [FARES.key, *[c for c in CODES if c != "airline_code"], *FARES.numeric]
 
 
-def stream_score_by_airline(spark: SparkSession, root: str) -> DataFrame:
-    """Per-airline models refitted on that airline's history including each message."""
-    feats = [FARES.key, *[c for c in CODES if c != "airline_code"], *FARES.numeric]
-    rows = eligible(stream_encode_messages(spark, root), STREAM_FEATURES)
-    scored, _ = expanding_least_squares(rows, feats, FARES.target, "msg_offset", within=["airline"])
+def score_by_airline(encoded: DataFrame, initial_state: DataFrame | None = None,
+                     **kw) -> tuple[DataFrame, DataFrame]:
+    """Per-airline expanding fits (airline text exact, null its own group)."""
+    rows = eligible(encoded, STREAM_FEATURES)
+    scored, final = expanding_least_squares(rows, AIRLINE_FEATURES, FARES.target, "msg_offset",
+                                            within=["airline"], initial_state=initial_state, **kw)
     err = F.col(FARES.target) - F.col("prediction")
     return scored.select("msg_offset", "airline", F.col(FARES.target).alias("true_value"),
-                         F.col("prediction").alias("predicted_value"), (err * err).alias("squared_error"))
+                         F.col("prediction").alias("predicted_value"),
+                         (err * err).alias("squared_error")), final
+
+
+def score_by_airline_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per-airline models refitted on that airline's history including each message."""
+    return score_by_airline(stream_encode_messages(spark, root))[0]
+
+
+def out_of_sample_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form of out-of-sample scoring (a fit on strictly earlier messages only)."""
+    res, _ = score_encoded(stream_encode_messages(spark, root), include_current=False)
+    return res.select("msg_offset", "true_value", "predicted_value", "squared_error")
 
 
 def expanding_price_fit(spark: SparkSession, root: str) -> DataFrame:

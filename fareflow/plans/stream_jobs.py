@@ -33,3 +33,21 @@ def live_airline_counts(spark: SparkSession, root: str, out_root: str | None = N
     out = out_root or work_dir(spark, "fare_stream")
     tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out)
     return run_airline_counts(spark, tables)
+
+
+def out_of_sample_stream_score(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Score the topic as a stream, each message from a fit on strictly earlier messages."""
+    out = out_root or work_dir(spark, "fare_stream")
+    tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out,
+                        scorers=("out_of_sample",))
+    res = tables.read(spark, "oos_results")
+    return res.select("msg_offset", "true_value", "predicted_value", "squared_error")
+
+
+def stream_score_by_airline(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Score the topic as a stream with one durable model per airline."""
+    out = out_root or work_dir(spark, "fare_stream")
+    tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out,
+                        scorers=("by_airline",))
+    res = tables.read(spark, "airline_results")
+    return res.select("msg_offset", "airline", "true_value", "predicted_value", "squared_error")

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from fareflow.operators.encoding import apply_codes, long_values, table_sizes
 from fareflow.operators.ordering import positions
 from fareflow.plans.messages import decode_messages, envelope_json, quarantine_messages
-from fareflow.plans.scoring import fanout, score_encoded
+from fareflow.plans.scoring import fanout, score_by_airline, score_encoded
 from fareflow.spec import FARES
 
 RAW_SCHEMA = T.StructType([
@@ -108,7 +108,20 @@ def new_dictionary_entries(decoded: DataFrame, existing: DataFrame | None) -> Da
                          "first")
 
 
-def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame, batch_id: int) -> None:
+# Scorers the job can run; each keeps its own durable state table.
+SCORERS = ("in_sample", "out_of_sample", "by_airline")
+
+
+def _prior_state(spark: SparkSession, tables: FareStreamTables, name: str, batch_id: int):
+    prior = tables.read(spark, name, before=batch_id)
+    if prior is None:
+        return None
+    last = max(r[0] for r in prior.select(BATCH).distinct().collect())
+    return prior.where(F.col(BATCH) == last).drop(BATCH)
+
+
+def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame, batch_id: int,
+                  scorers: tuple[str, ...] = ("in_sample",)) -> None:
     """Everything one micro-batch does; safe to run again for the same batch."""
     raw = raw.persist()
     try:
@@ -124,29 +137,47 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
         encoded = spark.read.parquet(tables.batch_path("encoded", batch_id))
         envelope_json(encoded).write.mode("overwrite").parquet(tables.batch_path("processing", batch_id))
 
-        prior = tables.read(spark, "model_state", before=batch_id)
-        if prior is not None:
-            last = max(r[0] for r in prior.select(BATCH).distinct().collect())
-            prior = prior.where(F.col(BATCH) == last).drop(BATCH)
-        results, final = score_encoded(encoded, initial_state=prior)
-        results.write.mode("overwrite").parquet(tables.batch_path("model_results_rows", batch_id))
-        results = spark.read.parquet(tables.batch_path("model_results_rows", batch_id))
-        messages = fanout(results)
-        for topic in ("model_results", "metrics"):
-            (messages.where(F.col("topic") == topic).drop("topic")
-             .write.mode("overwrite").parquet(tables.batch_path(topic, batch_id)))
-        final.write.mode("overwrite").parquet(tables.batch_path("model_state", batch_id))
+        if "in_sample" in scorers:
+            prior = _prior_state(spark, tables, "model_state", batch_id)
+            results, final = score_encoded(encoded, initial_state=prior)
+            results.write.mode("overwrite").parquet(tables.batch_path("model_results_rows", batch_id))
+            results = spark.read.parquet(tables.batch_path("model_results_rows", batch_id))
+            messages = fanout(results)
+            for topic in ("model_results", "metrics"):
+                (messages.where(F.col("topic") == topic).drop("topic")
+                 .write.mode("overwrite").parquet(tables.batch_path(topic, batch_id)))
+            final.write.mode("overwrite").parquet(tables.batch_path("model_state", batch_id))
+        if "out_of_sample" in scorers:
+            prior = _prior_state(spark, tables, "oos_state", batch_id)
+            results, final = score_encoded(encoded, include_current=False, initial_state=prior)
+            results.write.mode("overwrite").parquet(tables.batch_path("oos_results", batch_id))
+            final.write.mode("overwrite").parquet(tables.batch_path("oos_state", batch_id))
+        if "by_airline" in scorers:
+            prior = _prior_state(spark, tables, "airline_state", batch_id)
+            results, final = score_by_airline(encoded, initial_state=prior)
+            results.write.mode("overwrite").parquet(tables.batch_path("airline_results", batch_id))
+            final.write.mode("overwrite").parquet(tables.batch_path("airline_state", batch_id))
         decoded.unpersist()
     finally:
         raw.unpersist()
 
 
 def start_fare_stream(spark: SparkSession, source: DataFrame, out_root: str,
-                      available_now: bool = True, processing_time: str | None = None):
-    """Start the streaming job over a streaming DataFrame of raw messages."""
+                      available_now: bool = True, processing_time: str | None = None,
+                      scorers: tuple[str, ...] = ("in_sample",)):
+    """Start the streaming job over a streaming DataFrame of raw messages.
+
+    ``scorers`` picks the models kept up to date: ``in_sample`` (refit on all
+    history including each message, published to the result and metric
+    topics), ``out_of_sample`` (fit on earlier messages only) and
+    ``by_airline`` (one model per airline).
+    """
+    unknown = set(scorers) - set(SCORERS)
+    if unknown:
+        raise ValueError(f"unknown scorers: {sorted(unknown)}")
     tables = FareStreamTables(out_root)
     writer = (source.writeStream
-              .foreachBatch(lambda df, bid: process_batch(spark, tables, df, bid))
+              .foreachBatch(lambda df, bid: process_batch(spark, tables, df, bid, tuple(scorers)))
               .option("checkpointLocation", tables.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -166,9 +197,10 @@ def raw_topic_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
-def run_to_end(spark: SparkSession, source: DataFrame, out_root: str) -> FareStreamTables:
+def run_to_end(spark: SparkSession, source: DataFrame, out_root: str,
+               scorers: tuple[str, ...] = ("in_sample",)) -> FareStreamTables:
     """Process everything available now, then stop."""
-    q = start_fare_stream(spark, source, out_root, available_now=True)
+    q = start_fare_stream(spark, source, out_root, available_now=True, scorers=scorers)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

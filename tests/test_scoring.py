@@ -36,7 +36,7 @@ def test_in_sample_scores_match_naive_refit(scored):
 
 def test_out_of_sample_matches_min_norm(spark, sf0001, scored):
     enc, _ = scored
-    oos = S.out_of_sample_stream_score(spark, sf0001).toPandas().sort_values("msg_offset").reset_index(drop=True)
+    oos = S.out_of_sample_batch(spark, sf0001).toPandas().sort_values("msg_offset").reset_index(drop=True)
     X = enc[S.STREAM_FEATURES].to_numpy(float)
     y = enc.price.to_numpy(float)
     assert np.isnan(oos.predicted_value[0]) or oos.predicted_value[0] is None

@@ -84,3 +84,30 @@ def test_decode_quarantine_and_dedupe_streams_resume(spark, sf0001, tmp_path):
     got = D.deduped(spark, out)
     exp = M.dedupe_redeliveries(raw)
     assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
+
+
+def test_out_of_sample_and_airline_streams_equal_batch(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/raw_messages.parquet")
+    n = raw.count()
+    topic = str(tmp_path / "raw_topic")
+    os.makedirs(topic)
+    cuts = [0, n // 3, 2 * n // 3, n + 1]
+    out = str(tmp_path / "stream_out")
+    scorers = ("out_of_sample", "by_airline")
+    src = lambda: raw_topic_stream(spark, topic + "/*", max_files_per_trigger=1)
+    _write_part(spark, raw, cuts[0], cuts[1], topic, 0)
+    _write_part(spark, raw, cuts[1], cuts[2], topic, 1)
+    run_to_end(spark, src(), out, scorers=scorers)
+    _write_part(spark, raw, cuts[2], cuts[3], topic, 2)
+    tables = run_to_end(spark, src(), out, scorers=scorers)
+
+    oos = tables.read(spark, "oos_results").toPandas().sort_values("msg_offset").reset_index(drop=True)
+    exp = S.out_of_sample_batch(spark, sf0001).toPandas().sort_values("msg_offset").reset_index(drop=True)
+    assert list(oos.msg_offset) == list(exp.msg_offset)
+    assert np.allclose(oos.predicted_value, exp.predicted_value, rtol=1e-6, atol=1e-6, equal_nan=True)
+
+    air = tables.read(spark, "airline_results").toPandas().sort_values("msg_offset").reset_index(drop=True)
+    exp = S.score_by_airline_batch(spark, sf0001).toPandas().sort_values("msg_offset").reset_index(drop=True)
+    assert list(air.msg_offset) == list(exp.msg_offset)
+    assert np.allclose(air.predicted_value, exp.predicted_value, rtol=1e-6, atol=1e-6)
+    assert air.airline.isna().sum() == exp.airline.isna().sum()
