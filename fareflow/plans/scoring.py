@@ -15,7 +15,7 @@ prefix scans over the scored results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.json_codec import to_json_object
@@ -23,14 +23,14 @@ from fareflow.operators.expanding import expanding_least_squares
 from fareflow.operators.ordering import positions, running_aggregates
 from fareflow.operators.regression import fit_least_squares
 from fareflow.plans.fares import dedupe_rows, fares
-from fareflow.plans.messages import stream_encode_messages
+from fareflow.operators.encoding import apply_codes, first_seen_table, table_sizes
+from fareflow.plans.messages import message_decode, stream_encode_messages
 from fareflow.session import checkpointed
 from fareflow.sources.tables import read_table
 from fareflow.spec import FARES
 
 CODES = [c + "_code" for c in FARES.categorical]
 STREAM_FEATURES = [FARES.key, *CODES, *FARES.numeric]
-RESULT_COLUMNS = "msg_offset", "true_value", "predicted_value", "squared_error", "airline"
 
 
 def eligible(encoded: DataFrame, features=STREAM_FEATURES) -> DataFrame:
@@ -58,8 +58,6 @@ def as_results(scored: DataFrame) -> DataFrame:
 
 def first_seen_table_for(spark: SparkSession, root: str) -> DataFrame:
     """The feed's first-seen dictionary (column_name, value, code, first)."""
-    from fareflow.operators.encoding import first_seen_table
-    from fareflow.plans.messages import message_decode
     return first_seen_table(message_decode(spark, root), FARES.categorical, "msg_offset")
 
 
@@ -114,7 +112,6 @@ def first_seen_encode_fares(spark: SparkSession, root: str) -> DataFrame:
     Exact repeated rows count once; a value's code is the number of distinct
     values of its column first seen at a lower row_id; null stays null.
     """
-    from fareflow.operators.encoding import apply_codes, first_seen_table, table_sizes
     rows = dedupe_rows(fares(spark, root))
     table = checkpointed(first_seen_table(rows, FARES.categorical, FARES.key))
     coded = apply_codes(rows, table, FARES.categorical, suffix="_code", sizes=table_sizes(table))
@@ -185,7 +182,6 @@ def true_price_histogram(spark: SparkSession, root: str) -> DataFrame:
 def latest_rows(results: DataFrame, n: int = 5) -> DataFrame:
     """The n most recent results, oldest first, with positions 0..n-1."""
     last = results.orderBy(F.col("msg_offset").desc()).limit(n)
-    from pyspark.sql import Window
     return last.select(
         (F.row_number().over(Window.orderBy("msg_offset")) - 1).cast("int").alias("position"),
         "msg_offset", "true_value", "predicted_value")
@@ -253,7 +249,6 @@ def hourly_errors(results: DataFrame, decoded: DataFrame) -> DataFrame:
 
 def stream_hourly_error(spark: SparkSession, root: str) -> DataFrame:
     """Error of the stream scorer per hour of send time, to watch the model drift."""
-    from fareflow.plans.messages import message_decode
     return hourly_errors(scored_results(spark, root), message_decode(spark, root))
 
 
