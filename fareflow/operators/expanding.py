@@ -244,3 +244,10 @@ def state_coefficients(n: int, mean: np.ndarray, r: np.ndarray, rcond: float = R
         return np.zeros(d), float("nan")
     beta = np.linalg.pinv(r[:d, :d], rcond=rcond) @ r[:d, d]
     return beta, float(mean[d] - mean[:d] @ beta)
+
+
+def fit_state(df: DataFrame, features: Sequence[str], label: str, order: str,
+              within: Sequence[str] = ()) -> DataFrame:
+    """The (n, mean, R) state of all rows of ``df`` per group, ready to seed a later scan."""
+    _, final = expanding_least_squares(df, features, label, order, within=within)
+    return checkpointed(final)

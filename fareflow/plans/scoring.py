@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.json_codec import to_json_object
-from fareflow.operators.expanding import expanding_least_squares
+from fareflow.operators.expanding import expanding_least_squares, fit_state
 from fareflow.operators.ordering import positions, running_aggregates
 from fareflow.operators.regression import fit_least_squares
 from fareflow.plans.fares import dedupe_rows, fares
@@ -133,6 +133,17 @@ FIRST_SEEN_ENCODE_FARES_SQL = (
 SEED_FEATURES = [FARES.key, *FARES.categorical, *FARES.numeric]
 
 
+def seed_rows(seed: DataFrame) -> DataFrame:
+    """Pre-encoded seed rows under the scorer's feature names (codes as ``<column>_code``)."""
+    return seed.select(FARES.key, *[F.col(c).alias(c + "_code") for c in FARES.categorical],
+                       *FARES.numeric, FARES.target)
+
+
+def warm_start_state(seed: DataFrame) -> DataFrame:
+    """The scorer's state after the seed rows: pass as ``initial_state`` to count them as history."""
+    return fit_state(seed_rows(seed), STREAM_FEATURES, FARES.target, FARES.key)
+
+
 def warm_start_model(spark: SparkSession, root: str) -> DataFrame:
     """The seed model fitted on the pre-encoded seed rows before the first message."""
     seed = read_table(spark, root, "seed_fares")

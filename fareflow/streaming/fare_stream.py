@@ -121,8 +121,12 @@ def _prior_state(spark: SparkSession, tables: FareStreamTables, name: str, batch
 
 
 def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame, batch_id: int,
-                  scorers: tuple[str, ...] = ("in_sample",)) -> None:
-    """Everything one micro-batch does; safe to run again for the same batch."""
+                  scorers: tuple[str, ...] = ("in_sample",), seed_state: DataFrame | None = None) -> None:
+    """Everything one micro-batch does; safe to run again for the same batch.
+
+    ``seed_state`` (a warm-start state) is the in-sample model's history
+    before the first batch; without it the first message starts the history.
+    """
     raw = raw.persist()
     try:
         quarantine_messages(raw).write.mode("overwrite").parquet(tables.batch_path("quarantine", batch_id))
@@ -139,6 +143,8 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
 
         if "in_sample" in scorers:
             prior = _prior_state(spark, tables, "model_state", batch_id)
+            if prior is None:
+                prior = seed_state
             results, final = score_encoded(encoded, initial_state=prior)
             results.write.mode("overwrite").parquet(tables.batch_path("model_results_rows", batch_id))
             results = spark.read.parquet(tables.batch_path("model_results_rows", batch_id))
@@ -164,20 +170,23 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
 
 def start_fare_stream(spark: SparkSession, source: DataFrame, out_root: str,
                       available_now: bool = True, processing_time: str | None = None,
-                      scorers: tuple[str, ...] = ("in_sample",)):
+                      scorers: tuple[str, ...] = ("in_sample",), seed_state: DataFrame | None = None):
     """Start the streaming job over a streaming DataFrame of raw messages.
 
     ``scorers`` picks the models kept up to date: ``in_sample`` (refit on all
     history including each message, published to the result and metric
     topics), ``out_of_sample`` (fit on earlier messages only) and
-    ``by_airline`` (one model per airline).
+    ``by_airline`` (one model per airline).  ``seed_state`` (see
+    ``plans.scoring.warm_start_state``) counts seed rows as history of the
+    in-sample model.
     """
     unknown = set(scorers) - set(SCORERS)
     if unknown:
         raise ValueError(f"unknown scorers: {sorted(unknown)}")
     tables = FareStreamTables(out_root)
     writer = (source.writeStream
-              .foreachBatch(lambda df, bid: process_batch(spark, tables, df, bid, tuple(scorers)))
+              .foreachBatch(lambda df, bid: process_batch(spark, tables, df, bid, tuple(scorers),
+                                                          seed_state))
               .option("checkpointLocation", tables.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -198,9 +207,11 @@ def raw_topic_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def run_to_end(spark: SparkSession, source: DataFrame, out_root: str,
-               scorers: tuple[str, ...] = ("in_sample",)) -> FareStreamTables:
+               scorers: tuple[str, ...] = ("in_sample",),
+               seed_state: DataFrame | None = None) -> FareStreamTables:
     """Process everything available now, then stop."""
-    q = start_fare_stream(spark, source, out_root, available_now=True, scorers=scorers)
+    q = start_fare_stream(spark, source, out_root, available_now=True, scorers=scorers,
+                          seed_state=seed_state)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

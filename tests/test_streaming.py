@@ -111,3 +111,26 @@ def test_out_of_sample_and_airline_streams_equal_batch(spark, sf0001, tmp_path):
     assert list(air.msg_offset) == list(exp.msg_offset)
     assert np.allclose(air.predicted_value, exp.predicted_value, rtol=1e-6, atol=1e-6)
     assert air.airline.isna().sum() == exp.airline.isna().sum()
+
+
+def test_warm_start_counts_as_history(spark, sf0001, tmp_path):
+    seed = spark.read.parquet(f"{sf0001}/seed_fares.parquet")
+    state = S.warm_start_state(seed)
+    assert state.collect()[0]["n"] == seed.count()
+    topic = str(tmp_path / "raw_topic")
+    os.makedirs(topic)
+    raw = spark.read.parquet(f"{sf0001}/raw_messages.parquet")
+    _write_part(spark, raw, 0, raw.count() + 1, topic, 0)
+    tables = run_to_end(spark, raw_topic_stream(spark, topic + "/*"), str(tmp_path / "out"),
+                        seed_state=state)
+    got = tables.results(spark).toPandas().sort_values("msg_offset").reset_index(drop=True)
+    seed_pdf = S.seed_rows(seed).toPandas().sort_values("row_id")
+    enc = S.eligible(S.stream_encode_messages(spark, sf0001)).toPandas().sort_values("msg_offset")
+    X = np.vstack([seed_pdf[S.STREAM_FEATURES].to_numpy(float), enc[S.STREAM_FEATURES].to_numpy(float)])
+    y = np.concatenate([seed_pdf.price.to_numpy(float), enc.price.to_numpy(float)])
+    k = len(seed_pdf)
+    for i in (0, 1, 5, 50, len(enc) - 1):
+        A = np.column_stack([np.ones(k + i + 1), X[: k + i + 1]])
+        sol, *_ = np.linalg.lstsq(A, y[: k + i + 1], rcond=None)
+        exp = float(np.r_[1.0, X[k + i]] @ sol)
+        assert abs(got.predicted_value[i] - exp) <= 1e-6 * abs(y[k + i]) + 1e-6
