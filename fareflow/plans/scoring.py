@@ -170,9 +170,10 @@ def price_histogram(results: DataFrame, bins: int = 15, col: str = "true_value")
     rng = results.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n"))
     lo = F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo"))
     hi = F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi"))
-    edges = rng.select(lo.alias("lo"), ((hi - lo) / bins).alias("w"))
-    lo_s = edges.select("lo").scalar()
-    w_s = edges.select("w").scalar()
+    # One scalar subquery gives both edges of the range.
+    edges = rng.select(F.struct(lo.alias("lo"), ((hi - lo) / bins).alias("w"))).scalar()
+    lo_s = edges.getField("lo")
+    w_s = edges.getField("w")
     binned = (results.where(F.col(col).isNotNull())
               .select(F.least(F.floor((F.col(col) - lo_s) / w_s), F.lit(bins - 1)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
