@@ -47,6 +47,13 @@ class FrequencyCodes:
     table: DataFrame          # column_name, value, n, code (includes the null row)
     sizes: dict[str, int]     # distinct non-null values per column = code of null/unseen
     columns: tuple[str, ...]
+    _counts: DataFrame | None = None   # value counts the table was ranked from, kept until released
+
+    def release(self) -> None:
+        """Free the cached value counts and code table."""
+        if self._counts is not None:
+            self._counts.unpersist()
+        self.table.unpersist()
 
     def transform(self, df: DataFrame, suffix: str = "_indexed",
                   as_double: bool = True) -> DataFrame:
@@ -93,22 +100,24 @@ def fit_frequency_codes(df: DataFrame, cols: Sequence[str]) -> FrequencyCodes:
     counts = (long_values(df, cols)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))).persist()
     nonnull = counts.where(F.col("value").isNotNull())
-    ranked = rank_by_count(nonnull, "column_name", "value", "n", "code")
-    sizes_df = nonnull.groupBy("column_name").agg(F.count(F.lit(1)).alias("k"))
-    nulls = (counts.where(F.col("value").isNull())
-             .join(sizes_df, "column_name", "left")
-             .select("column_name", "value", "n",
-                     F.coalesce(F.col("k"), F.lit(0)).cast("long").alias("code")))
+    # One small action: distinct values per column and the largest group of
+    # values sharing one count (which picks the ranking method).
+    per_column = (nonnull.groupBy("column_name", "n").agg(F.count(F.lit(1)).alias("__m"))
+                  .groupBy("column_name").agg(F.sum("__m").alias("k"), F.max("__m").alias("tie"))
+                  .collect())
+    sizes = {r["column_name"]: int(r["k"]) for r in per_column}
+    largest = max((int(r["tie"]) for r in per_column), default=0)
+    ranked = rank_by_count(nonnull, "column_name", "value", "n", "code", largest_tie=largest)
+    null_rows = counts.where(F.col("value").isNull()).select("column_name", "value", "n")
+    null_codes = F.coalesce(F.element_at(F.create_map(*[x for c, k in sizes.items()
+                                                         for x in (F.lit(c), F.lit(k))]),
+                                         F.col("column_name")), F.lit(0)) if sizes else F.lit(0)
+    nulls = null_rows.withColumn("code", null_codes.cast("long"))
     table = (ranked.select("column_name", "value", "n", F.col("code").cast("long"))
              .unionByName(nulls)
              .withColumn("code", F.col("code").cast("double"))
              .persist())
-    # One small action materialises the table and returns the per-column sizes.
-    sizes = {r["column_name"]: int(r["k"]) for r in
-             table.groupBy("column_name")
-                  .agg(F.count("value").alias("k")).collect()}
-    counts.unpersist()
-    return FrequencyCodes(table=table, sizes=sizes, columns=tuple(cols))
+    return FrequencyCodes(table=table, sizes=sizes, columns=tuple(cols), _counts=counts)
 
 
 def first_seen_table(df: DataFrame, cols: Sequence[str], order: str) -> DataFrame:

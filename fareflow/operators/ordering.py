@@ -174,19 +174,19 @@ MAX_TIE_GROUP = 1_000_000
 
 
 def rank_by_count(counts: DataFrame, group: str, value: str, n: str, out: str = "code",
-                  max_tie_group: int = MAX_TIE_GROUP) -> DataFrame:
+                  max_tie_group: int = MAX_TIE_GROUP, largest_tie: int | None = None) -> DataFrame:
     """Rank values by descending ``n`` then ascending ``value``, from 0, per group.
 
     rank = (values with a larger count) + (position among values of equal
     count).  The first term comes from the histogram of counts, which has at
     most about sqrt(2 * rows) entries per group.  The second is a window per
     (group, count) when every such tie group is below ``max_tie_group``
-    (checked on the histogram); otherwise all values are ranked by a
-    range-partitioned global sort, so a long tail of values sharing one
-    count is still spread over many tasks.
+    (checked on the histogram, or passed in as ``largest_tie``); otherwise
+    all values are ranked by a range-partitioned global sort, so a long tail
+    of values sharing one count is still spread over many tasks.
     """
     hist = counts.groupBy(group, n).agg(F.count(F.lit(1)).alias("__m"))
-    largest = hist.agg(F.max("__m")).first()[0] or 0
+    largest = largest_tie if largest_tie is not None else (hist.agg(F.max("__m")).first()[0] or 0)
     if largest > max_tie_group:
         pos = sorted_positions(counts, [F.col(group), F.col(n).desc(), F.col(value)], "__pos")
         starts = pos.groupBy(group).agg(F.min("__pos").alias("__start"))
