@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: encoders, scaler, least squares, prefix scans."""

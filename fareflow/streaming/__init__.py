@@ -1,0 +1 @@
+"""Structured Streaming jobs over the fare message topic, with durable state."""
