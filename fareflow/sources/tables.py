@@ -4,10 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.session import default_parallelism
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+# Inputs at least this large are spread when their scan is narrower than
+# the session's parallelism.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<root>/<name>.parquet``.
+
+    A large table stored as one file with few row groups scans in one or two
+    tasks, and all per-row work after it (JSON parsing, joins, numpy
+    summaries) would stay that narrow.  With ``spread`` such a scan is
+    rebalanced round-robin to the session's parallelism.  A table already
+    split into at least that many partitions, the normal case on a cluster,
+    is returned as is, with no extra shuffle.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if spread:
+        target = default_parallelism(spark)
+        if df.rdd.getNumPartitions() < target and input_bytes(spark, path) >= SPREAD_MIN_BYTES:
+            df = df.repartition(target)
+    return df
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
