@@ -113,11 +113,11 @@ SCORERS = ("in_sample", "out_of_sample", "by_airline")
 
 
 def _prior_state(spark: SparkSession, tables: FareStreamTables, name: str, batch_id: int):
-    prior = tables.read(spark, name, before=batch_id)
-    if prior is None:
+    """The state stored by the latest earlier batch (one folder read, found by listing)."""
+    earlier = [b for b in _list_batches(spark, tables.path(name)) if b < batch_id]
+    if not earlier:
         return None
-    last = max(r[0] for r in prior.select(BATCH).distinct().collect())
-    return prior.where(F.col(BATCH) == last).drop(BATCH)
+    return spark.read.parquet(tables.batch_path(name, max(earlier)))
 
 
 def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame, batch_id: int,
