@@ -112,6 +112,30 @@ def new_dictionary_entries(decoded: DataFrame, existing: DataFrame | None) -> Da
 SCORERS = ("in_sample", "out_of_sample", "by_airline")
 
 
+# Every this many batches the dictionary is also stored whole, so a batch
+# reads one snapshot and the few entry folders after it.
+SNAPSHOT_EVERY = 50
+
+
+def read_dictionary(spark: SparkSession, tables: FareStreamTables, before: int) -> DataFrame | None:
+    """All dictionary entries stored by batches before ``before``."""
+    snaps = [b for b in _list_batches(spark, tables.path("dictionary_snapshot")) if b < before]
+    start = max(snaps) if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(tables.batch_path("dictionary_snapshot", start)))
+    later = [b for b in _list_batches(spark, tables.path("dictionary")) if start < b < before]
+    if later:
+        parts.append(spark.read.option("basePath", tables.path("dictionary")).parquet(
+            *[tables.batch_path("dictionary", b) for b in later]).drop(BATCH))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _prior_state(spark: SparkSession, tables: FareStreamTables, name: str, batch_id: int):
     """The state stored by the latest earlier batch (one folder read, found by listing)."""
     earlier = [b for b in _list_batches(spark, tables.path(name)) if b < batch_id]
@@ -131,10 +155,13 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
     try:
         quarantine_messages(raw).write.mode("overwrite").parquet(tables.batch_path("quarantine", batch_id))
         decoded = decode_messages(raw).persist()
-        existing = tables.read(spark, "dictionary", before=batch_id)
+        existing = read_dictionary(spark, tables, before=batch_id)
         fresh = new_dictionary_entries(decoded, existing)
         fresh.write.mode("overwrite").parquet(tables.batch_path("dictionary", batch_id))
-        dictionary = tables.read(spark, "dictionary", before=batch_id + 1).drop(BATCH)
+        dictionary = read_dictionary(spark, tables, before=batch_id + 1)
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            dictionary.write.mode("overwrite").parquet(tables.batch_path("dictionary_snapshot", batch_id))
+            dictionary = spark.read.parquet(tables.batch_path("dictionary_snapshot", batch_id))
         encoded = apply_codes(decoded, dictionary, FARES.categorical, suffix="_code",
                               sizes=table_sizes(dictionary))
         encoded.write.mode("overwrite").parquet(tables.batch_path("encoded", batch_id))

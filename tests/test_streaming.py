@@ -134,3 +134,22 @@ def test_warm_start_counts_as_history(spark, sf0001, tmp_path):
         sol, *_ = np.linalg.lstsq(A, y[: k + i + 1], rcond=None)
         exp = float(np.r_[1.0, X[k + i]] @ sol)
         assert abs(got.predicted_value[i] - exp) <= 1e-6 * abs(y[k + i]) + 1e-6
+
+
+def test_dictionary_snapshots_keep_codes(spark, sf0001, tmp_path, monkeypatch):
+    from fareflow.streaming import fare_stream as FS
+    monkeypatch.setattr(FS, "SNAPSHOT_EVERY", 2)
+    raw = spark.read.parquet(f"{sf0001}/raw_messages.parquet")
+    n = raw.count()
+    topic = str(tmp_path / "raw_topic")
+    os.makedirs(topic)
+    cuts = [0, n // 4, n // 2, 3 * n // 4, n + 1]
+    for i in range(4):
+        _write_part(spark, raw, cuts[i], cuts[i + 1], topic, i)
+    tables = run_to_end(spark, raw_topic_stream(spark, topic + "/*", max_files_per_trigger=1),
+                        str(tmp_path / "out"), scorers=())
+    assert FS._list_batches(spark, tables.path("dictionary_snapshot")) == [1, 3]
+    dic = FS.read_dictionary(spark, tables, before=4).toPandas()
+    exp = S.first_seen_table_for(spark, sf0001).toPandas()
+    m = dic.merge(exp, on=["column_name", "value"], suffixes=("_s", "_b"))
+    assert len(m) == len(exp) == len(dic) and (m.code_s == m.code_b).all()
