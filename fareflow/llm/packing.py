@@ -17,7 +17,7 @@ from fareflow.llm.text import utf8
 
 MAX_TOKENS = 2048
 SEPARATOR_ID = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -34,12 +34,18 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        # Words in use move on when the table is full; the others go.
         if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        found = self.earlier.get(word)
+        if found is None:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
     def of(self, text: bytes) -> bytes:
