@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.llm.columns import squeezed, unsqueezed
 from fareflow.llm.store import read, shuffle_width
 from fareflow.llm.text import utf8
 from fareflow.session import work_dir
@@ -43,14 +44,11 @@ class Positions(dict):
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers by byte planes, compressed."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return squeezed(numbers.astype("<u4"))
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    return unsqueezed(data, n, "<u4")
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
