@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import uuid
 import zlib
@@ -22,7 +21,7 @@ from fareflow.session import work_dir
 
 # Splits a text in words, each of which is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def default_ranks() -> str:
@@ -195,7 +194,7 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     path = ranks or default_ranks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(path)
+        table = [token for _, token in sorted(token_bytes(path).items())]
         for batch in batches:
             data = [b"".join(map(table.__getitem__, x.values.to_pylist())) for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
@@ -205,16 +204,7 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of all ``documents``, encoded and decoded again."""
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, ids, data = [], [], []
-            for x, raw in zip(batch.column("ids"), batch.column("data")):
-                sizes.append(len(x.values))
-                ids.append(hashlib.sha256(" ".join(map(str, x.values.to_pylist())).encode()).hexdigest())
-                data.append(hashlib.sha256(raw.as_buffer()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()), pa.array(data, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decode_documents(encode_documents(read(spark, folder, "documents"))).mapInArrow(
-        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    text = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decode_documents(encode_documents(read(spark, folder, "documents"))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(text, 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))
