@@ -7,6 +7,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +135,7 @@ def encoded_words(blocks: DataFrame, ranks: str) -> DataFrame:
                         ids = known[word] = codec.encode_ordinary(word)
                     found.append(ids)
                 sizes = np.fromiter(map(len, found), np.uint32, len(found))
-                ids = np.fromiter((i for f in found for i in f), np.uint32, int(sizes.sum()))
+                ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]]), pa.array([len(found)]), pa.array([len(ids)]),
                      *[pa.array([x], pa.binary()) for x in (row["at"], packed(sizes), packed(ids))]],
@@ -194,10 +195,17 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     path = ranks or default_ranks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [token for _, token in sorted(token_bytes(path).items())]
+        known = token_bytes(path)
+        table = pa.array([known.get(i, b"") for i in range(max(known) + 1)], pa.large_binary())
         for batch in batches:
-            data = [b"".join(map(table.__getitem__, x.values.to_pylist())) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
+            ids = batch.column("ids")
+            # All tokens' bytes end to end; a document's are those between its first and last token.
+            tokens = table.take(ids.flatten())
+            ends = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset:tokens.offset + len(tokens) + 1]
+            bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            data = pa.Array.from_buffers(pa.large_binary(), len(ids), [
+                None, pa.py_buffer(np.ascontiguousarray(ends[bounds])), tokens.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, data.cast(pa.binary())], [*batch.schema.names, "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
 
