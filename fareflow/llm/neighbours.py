@@ -13,7 +13,7 @@ from fareflow.llm.store import read, shuffle_width, stored
 
 SCALE = 64
 TOP = 20
-PIVOTS = 64
+PIVOTS = 24
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
 BLOCK = "cell int, query boolean, n int, ids binary, vectors binary, reach double, longest double, near array<double>"
