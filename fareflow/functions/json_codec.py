@@ -14,9 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-
 def to_json_object(fields: Sequence[tuple[str, Column | str]]) -> Column:
     """A JSON object text with the given (key, value) pairs; nulls kept as null."""
     parts = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields]
@@ -24,25 +21,26 @@ def to_json_object(fields: Sequence[tuple[str, Column | str]]) -> Column:
 
 
 def text_schema(keys: Sequence[str]) -> T.StructType:
-    """Schema reading each key as raw text, plus a corrupt-record column."""
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                        + [T.StructField(CORRUPT, T.StringType())])
+    """Schema reading each key as raw text."""
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys])
 
 
 def parse_object(payload, keys: Sequence[str]) -> Column:
     """Parse a JSON object payload to a struct of text fields.
 
-    The struct's ``_corrupt_record`` is set when the payload is not an object;
-    the struct itself is null for empty input.
+    The struct is null unless the payload is exactly one JSON object.  A plain
+    parse would stop after the first object and ignore what follows; as the
+    only element of an array, the payload has to parse to its end.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, text_schema(keys), {"columnNameOfCorruptRecord": CORRUPT,
-                                               "mode": "PERMISSIVE"})
+    found = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(text_schema(keys)),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed payload was a JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return parsed.isNotNull()
 
 
 # Spark hands non-string JSON tokens to a text field as their JSON text, so a

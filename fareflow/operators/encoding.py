@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.ordering import positions, rank_by_count
 
-# Dictionaries with at most this many values (all columns together) are broadcast.
+# Dictionaries of columns with at most this many values are broadcast.
 BROADCAST_MAX_VALUES = 1_000_000
 
 
@@ -58,7 +58,7 @@ class FrequencyCodes:
     def transform(self, df: DataFrame, suffix: str = "_indexed",
                   as_double: bool = True) -> DataFrame:
         out = lookup_codes(df, self.table.where(F.col("value").isNotNull()), self.columns, suffix,
-                           total_values=sum(self.sizes.get(c, 0) for c in self.columns))
+                           sizes=self.sizes)
         for c in self.columns:
             out = out.withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(self.sizes.get(c, 0)))
                                  .cast("double" if as_double else "int"))
@@ -66,20 +66,21 @@ class FrequencyCodes:
 
 
 def lookup_codes(df: DataFrame, table: DataFrame, cols: Sequence[str], suffix: str,
-                 total_values: int | None = None) -> DataFrame:
+                 sizes: dict[str, int] | None = None) -> DataFrame:
     """Add ``<col><suffix>`` codes from a ``(column_name, value, code)`` table.
 
-    Every column joins the same build side on (column_name, value), so when
-    the table is broadcast (below a checked size) Spark ships it once and
-    reuses it for all columns.  Values missing from the table get null.
+    Every column joins its own part of the table.  Columns with at most
+    ``BROADCAST_MAX_VALUES`` values in ``sizes`` are broadcast; a column with
+    more leaves the others as they are.  Values missing from the table get null.
     """
     d = table.select(F.col("column_name").alias("__c"), F.col("value").alias("__v"),
                      F.col("code").alias("__code"))
-    if total_values is not None and total_values <= BROADCAST_MAX_VALUES:
-        d = F.broadcast(d)
     out = df
     for i, c in enumerate(cols):
-        side = d.alias(f"__d{i}")
+        own = d.where(F.col("__c") == c)
+        if sizes is not None and sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
+            own = F.broadcast(own)
+        side = own.alias(f"__d{i}")
         out = (out.join(side, (F.col(f"__d{i}.__c") == F.lit(c))
                         & (out[c].cast("string") == F.col(f"__d{i}.__v")), "left")
                   .withColumn(c + suffix, F.col(f"__d{i}.__code"))
@@ -140,10 +141,9 @@ def apply_codes(df: DataFrame, table: DataFrame, cols: Sequence[str], suffix: st
     """Replace values by codes from a ``(column_name, value, code)`` table.
 
     Nulls and values missing from the table get a null code.  The table is
-    broadcast once for all columns when its checked size allows.
+    broadcast for each column whose checked size allows.
     """
-    total = sum(sizes.get(c, 0) for c in cols) if sizes is not None else None
-    return lookup_codes(df, table, cols, suffix, total_values=total)
+    return lookup_codes(df, table, cols, suffix, sizes=sizes)
 
 
 def table_sizes(table: DataFrame) -> dict[str, int]:

@@ -61,13 +61,16 @@ def _summary_schema(df: DataFrame, group: Sequence[str]) -> str:
     return ", ".join(g + ["n bigint", "mean array<double>", "comoment array<double>"])
 
 
+# Partition summaries that one task merges on the first level.
+MERGED_AT_ONCE = 1024
+
+
 def moment_summaries(df: DataFrame, variables: Sequence[str],
                      group: Sequence[str] = ()) -> DataFrame:
     """Merged moments of ``variables`` per group: group..., n, mean, comoment.
 
     Rows with a null in any variable are skipped.  Partitions summarise their
-    own rows (per group), and one merge per group combines at most one
-    summary per input partition.
+    own rows (per group); the summaries merge in two levels.
     """
     group = list(group)
     variables = list(variables)
@@ -106,7 +109,10 @@ def moment_summaries(df: DataFrame, variables: Sequence[str],
         out["comoment"] = [tot[2].ravel().tolist()]
         return out
 
-    partial = src.mapInPandas(per_partition, schema)
+    # Summaries of neighbouring partitions merge first, so no task meets one for every partition.
+    partial = (src.mapInPandas(per_partition, schema)
+               .withColumn("__near", F.floor(F.spark_partition_id() / MERGED_AT_ONCE))
+               .groupBy(*group, "__near").applyInPandas(merge_group, schema))
     if not group:
         return partial.withColumn("__all", F.lit(0)).groupBy("__all").applyInPandas(merge_group, schema)
     return partial.groupBy(*group).applyInPandas(merge_group, schema)

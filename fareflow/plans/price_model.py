@@ -134,8 +134,7 @@ def run_batch_job(spark: SparkSession, csv_path: str, log_path: str | None = Non
     raw = read_csv_inferred(spark, csv_path)
     first = raw.columns[0]
     rows = raw.withColumnRenamed(first, FARES.key) if first != FARES.key else raw
-    result = price_model_metrics(rows, label="label", cache=cache,
-                                 partitions=4 if cache else None)
+    result = price_model_metrics(rows, label="label", cache=cache)
     result = checkpointed(result)
     elapsed = time.time() - start
     ram = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024.0

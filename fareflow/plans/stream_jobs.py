@@ -16,11 +16,22 @@ from fareflow.session import work_dir
 from fareflow.streaming.fare_stream import raw_topic_stream, run_to_end
 from fareflow.streaming.monitors import run_airline_counts
 
+# Keeps a long backlog out of a single micro-batch.
+FILES_PER_BATCH = 64
+
+
+def _topic(spark: SparkSession, root: str) -> DataFrame:
+    """The raw message table, one file or a folder of them, as a stream; raises when it is missing."""
+    spark.read.parquet(f"{root.rstrip('/')}/raw_messages.parquet")
+    # A stream takes a folder or a pattern, and only as a pattern may the table be a single file.
+    path = f"{root.rstrip('/')}/raw_messages.[p]arquet"
+    return raw_topic_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
+
 
 def stream_score_messages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Score the raw topic as a stream; one result per eligible message."""
     out = out_root or work_dir(spark, "fare_stream")
-    tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out)
+    tables = run_to_end(spark, _topic(spark, root), out)
     results = tables.results(spark)
     if results is None:
         return spark.createDataFrame([], "msg_offset bigint, true_value double, predicted_value double, "
@@ -31,14 +42,14 @@ def stream_score_messages(spark: SparkSession, root: str, out_root: str | None =
 def live_airline_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Score the topic as a stream and keep the per-airline count table updated as results arrive."""
     out = out_root or work_dir(spark, "fare_stream")
-    tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out)
+    tables = run_to_end(spark, _topic(spark, root), out)
     return run_airline_counts(spark, tables)
 
 
 def out_of_sample_stream_score(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Score the topic as a stream, each message from a fit on strictly earlier messages."""
     out = out_root or work_dir(spark, "fare_stream")
-    tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out,
+    tables = run_to_end(spark, _topic(spark, root), out,
                         scorers=("out_of_sample",))
     res = tables.read(spark, "oos_results")
     return res.select("msg_offset", "true_value", "predicted_value", "squared_error")
@@ -47,7 +58,7 @@ def out_of_sample_stream_score(spark: SparkSession, root: str, out_root: str | N
 def stream_score_by_airline(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Score the topic as a stream with one durable model per airline."""
     out = out_root or work_dir(spark, "fare_stream")
-    tables = run_to_end(spark, raw_topic_stream(spark, root, glob="raw_messages.parquet"), out,
+    tables = run_to_end(spark, _topic(spark, root), out,
                         scorers=("by_airline",))
     res = tables.read(spark, "airline_results")
     return res.select("msg_offset", "airline", "true_value", "predicted_value", "squared_error")

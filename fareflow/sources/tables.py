@@ -9,6 +9,8 @@ from fareflow.session import default_parallelism
 # Inputs at least this large are spread when their scan is narrower than
 # the session's parallelism.
 SPREAD_MIN_BYTES = 1 << 20
+# Larger tables have enough splits of their own, and a shuffle of them would cost more than it gains.
+SPREAD_MAX_BYTES = 1 << 30
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -33,7 +35,7 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     df = spark.read.parquet(path)
     if spread:
         target = default_parallelism(spark)
-        if df.rdd.getNumPartitions() < target and input_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        if df.rdd.getNumPartitions() < target and SPREAD_MIN_BYTES <= input_bytes(spark, path) <= SPREAD_MAX_BYTES:
             df = df.repartition(target)
     return df
 

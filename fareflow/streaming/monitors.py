@@ -1,8 +1,8 @@
 """Streaming monitor tables over published results.
 
-The per-airline count table is a streaming aggregation in complete mode:
-each micro-batch of new results updates the counts in the state store, and
-the whole table is rewritten, so readers always see every result so far.
+Counts per airline are stored for each batch of results.  A batch that is
+published again, after a crash, has its counts replaced, so every result
+counts once; the full table is the sum over batches.
 """
 
 from __future__ import annotations
@@ -21,15 +21,21 @@ def start_airline_counts(spark: SparkSession, tables: FareStreamTables, availabl
     results = (spark.readStream.schema(RESULT_ROW_SCHEMA)
                .option("basePath", tables.path("model_results_rows"))
                .parquet(tables.path("model_results_rows")))
-    counts = (results.where(F.col("true_value").isNotNull() & F.col("predicted_value").isNotNull()
-                            & F.col("airline").isNotNull())
-              .groupBy("airline").agg(F.count(F.lit(1)).alias("n")))
-    target = tables.path("airline_counts")
-
-    def replace(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(target)
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    target, by_batch = tables.path("airline_counts"), tables.path("airline_counts_by_batch")
+
+    def replace(df: DataFrame, _: int) -> None:
+        for row in df.select("batch_id").distinct().collect():
+            name = f"batch_id={row['batch_id']}"
+            # All results of the batch as they stand now, whichever of its files are new.
+            now = spark.read.parquet(f"{tables.path('model_results_rows')}/{name}")
+            (now.where(F.col("true_value").isNotNull() & F.col("predicted_value").isNotNull()
+                       & F.col("airline").isNotNull())
+             .groupBy("airline").agg(F.count(F.lit(1)).alias("n"))
+             .write.mode("overwrite").parquet(f"{by_batch}/{name}"))
+        (spark.read.schema("airline string, n bigint, batch_id int").parquet(by_batch)
+         .groupBy("airline").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(target))
+
+    writer = (results.writeStream.foreachBatch(replace)
               .option("checkpointLocation", tables.path("_checkpoint_airline_counts")))
     if available_now:
         writer = writer.trigger(availableNow=True)

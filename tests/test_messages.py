@@ -61,3 +61,14 @@ def test_quantiles_and_distinct(spark, sf001):
     exact = con.execute(f"SELECT count(DISTINCT flight) FROM ({M.MESSAGE_DECODE_SQL})").fetchall()[0][0]
     got = M.stream_distinct_flights_approx(spark, sf001).collect()[0][0]
     assert abs(got - exact) <= 0.02 * exact
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    # Payloads made up for this test.
+    good = ['{"airline":"X"}', ' {"airline":"X","duration":NaN} ', '{}']
+    bad = ["{'airline': 'X'}", '{"airline":"X"} trailing', '{"airline":"X"}{"a":1}', '{"airline":"X"},{"a":1}',
+           "[]", "null", "42", "", "NaN", '{"airline":', None]
+    raw = spark.createDataFrame([(i, "1", None, p) for i, p in enumerate(good + bad)],
+                                "msg_offset bigint, producer_key string, sent_at timestamp, payload string")
+    assert {r.msg_offset for r in M.decode_messages(raw).collect()} == set(range(len(good)))
+    assert {r.msg_offset for r in M.quarantine_messages(raw).collect()} == set(range(len(good), len(good + bad)))

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from fareflow.plans import scoring as S
 from fareflow.streaming.fare_stream import raw_topic_stream, run_to_end
@@ -55,6 +56,31 @@ def test_live_airline_counts_follow_results(spark, sf0001, tmp_path):
     assert dict(zip(counts.airline, counts.n)) == dict(zip(exp.airline, exp.n))
 
 
+def test_live_counts_stay_exact_when_a_batch_is_published_again(spark, sf0001, tmp_path):
+    from fareflow.plans.stream_jobs import live_airline_counts
+    from fareflow.streaming.fare_stream import FareStreamTables
+    from fareflow.streaming.monitors import run_airline_counts
+    out = str(tmp_path / "out")
+    before = sorted(map(tuple, live_airline_counts(spark, sf0001, out).collect()))
+    tables = FareStreamTables(out)
+    path = tables.batch_path("model_results_rows", 0)
+    again = spark.createDataFrame(spark.read.parquet(path).toPandas(), spark.read.parquet(path).schema)
+    again.write.mode("overwrite").parquet(path)
+    assert sorted(map(tuple, run_airline_counts(spark, tables).collect())) == before
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    from fareflow.plans.stream_jobs import out_of_sample_stream_score, stream_score_messages
+    folder = str(tmp_path / "tables")
+    (spark.read.parquet(f"{sf0001}/raw_messages.parquet").repartitionByRange(3, "msg_offset")
+     .write.parquet(f"{folder}/raw_messages.parquet"))
+    for job in (stream_score_messages, out_of_sample_stream_score):
+        one, many = (job(spark, root).select("msg_offset").collect() for root in (sf0001, folder))
+        assert sorted(one) == sorted(many) and one
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream_score_messages(spark, str(tmp_path / "missing"))
+
+
 def test_decode_quarantine_and_dedupe_streams_resume(spark, sf0001, tmp_path):
     from fareflow.plans import messages as M
     from fareflow.streaming import decode as D
