@@ -17,6 +17,8 @@ quarantine.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from fareflow.functions.hashing import is_train
 from fareflow.functions.numbers import is_numeric_text, to_bigint_id, to_double, to_float, to_int
 from fareflow.operators.regression import LinearModel, fit_least_squares
 from fareflow.plans.fares import dedupe_rows, fares
-from fareflow.plans.price_model import CODE_SUFFIX, fit_preparation
+from fareflow.plans.price_model import CODE_SUFFIX, fit_preparation, store_price_model, stored_prediction
 from fareflow.session import work_dir
 from fareflow.sources.layers import read_layer, write_layer
 from fareflow.sources.tables import read_csv_text, read_table
@@ -159,6 +161,10 @@ class LayerPaths:
     def models(self) -> str:
         return f"{self.root}/models"
 
+    @property
+    def profiles(self) -> str:
+        return f"{self.root}/profiles"
+
 
 def build_bronze(batch: DataFrame, paths: LayerPaths, partitions: int | None = None) -> DataFrame:
     """Land the text batch unchanged as the bronze table."""
@@ -246,8 +252,58 @@ def run_lakehouse(spark: SparkSession, batch: DataFrame, layer_root: str,
 
 def run_lakehouse_csv(spark: SparkSession, csv_path: str, layer_root: str,
                       partitions: int | None = None) -> DataFrame:
-    """The deployed entry point: land a headered CSV read as text, then build and train."""
-    return run_lakehouse(spark, read_csv_text(spark, csv_path), layer_root, partitions)
+    """The deployed entry point: land a headered CSV read as text, build, train and profile the gold layer."""
+    report = run_lakehouse(spark, read_csv_text(spark, csv_path), layer_root, partitions)
+    record_gold_profile(spark, LayerPaths(layer_root))
+    return report
+
+
+PROFILED_GOLD = ("price", *GOLD_INDEXED, *[c + "_scaled" for c in FARES.numeric], "label")
+
+
+def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows, nulls, distinct values, range, mean and sample deviation of number columns.
+
+    Columns are aggregated in long form, so each value crosses the shuffle at
+    most once for each task, however many columns there are.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    long = df.select(F.explode(pairs).alias("p")).select("p.*")
+    distinct = (long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("column_name").agg(F.count("v").alias("distinct_values")))
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), (F.count(F.lit(1)) - F.count("v")).alias("nulls"),
+        F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.avg("v").alias("mean_value"),
+        F.stddev_samp("v").alias("sd_value"))
+    return stats.join(distinct, "column_name").select(
+        "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value", "mean_value", "sd_value")
+
+
+def record_gold_profile(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Profile the stored gold layer and keep the profile beside those of earlier runs."""
+    path = f"{paths.profiles}/run={uuid.uuid4().hex}"
+    numeric_profile(read_layer(spark, paths.gold), PROFILED_GOLD).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def gold_layer_profile(spark: SparkSession, root: str, layer_root: str | None = None) -> DataFrame:
+    """Build the layers from the landing batch and profile gold, to spot a broken code or scale."""
+    paths = LayerPaths(layer_root or work_dir(spark, "lakehouse"))
+    gold_fares(spark, root, paths.root)
+    return record_gold_profile(spark, paths)
+
+
+def score_landed_fares(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Price the landing batch with a model of the fare export, read back from where it was stored.
+
+    Landed rows need a numeric duration and days_left; repeats are kept.
+    """
+    path = model_path or work_dir(spark, "price_model")
+    store_price_model(fares(spark, root), path)
+    typed = cast_fare_text(landed(spark, root), "double").withColumn("row_id", to_bigint_id("_c0"))
+    ready = typed.where(F.col("duration").isNotNull() & F.col("days_left").isNotNull())
+    return stored_prediction(ready, path).select(
+        "row_id", "price", "prediction", (F.col("price") - F.col("prediction")).alias("difference"))
 
 
 def bronze_fares(spark: SparkSession, root: str, layer_root: str | None = None) -> DataFrame:

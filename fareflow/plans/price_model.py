@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.hashing import fold_of, is_train
 from fareflow.functions.logfields import format_log_line
-from fareflow.operators.encoding import FrequencyCodes, fit_frequency_codes
+from fareflow.operators.encoding import FrequencyCodes, fit_frequency_codes, table_sizes
 from fareflow.operators.regression import (
     LinearModel, error_metrics, fit_least_squares, fit_least_squares_by,
     grouped_prediction, merge_summary, moment_summaries, solve_comoments, summary_arrays)
@@ -63,6 +63,23 @@ class FarePreparation:
                    .withColumnRenamed("__label_text", "label"))
         return out
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the code tables and scale factors under ``path``, replacing what is there."""
+        self.codes.table.write.mode("overwrite").parquet(f"{path}/codes")
+        scaler = self.scaler or StdScaler((), 0, {})
+        scaler.stats(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/scales")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, spec: FareSpec = FARES) -> FarePreparation:
+        """A stored preparation, ready to transform rows it has never seen."""
+        table = spark.read.parquet(f"{path}/codes")
+        sizes = table_sizes(table.where(F.col("value").isNotNull()))
+        scales = {r["column_name"]: r for r in spark.read.parquet(f"{path}/scales").collect()}
+        columns = tuple(c for c in spec.numeric if c in scales)
+        scaler = StdScaler(columns, scales[columns[0]]["n"], {c: scales[c]["sd"] for c in columns}) if columns else None
+        label = FrequencyCodes(table, sizes, ("__label_text",)) if "__label_text" in sizes else None
+        return cls(FrequencyCodes(table, sizes, tuple(spec.categorical)), scaler, label, spec)
+
 
 def fit_preparation(df: DataFrame, scale: bool = True, label: bool = False,
                     spec: FareSpec = FARES) -> FarePreparation:
@@ -190,6 +207,31 @@ def holdout_error_by_segment(spark: SparkSession, root: str) -> DataFrame:
                  F.avg("residual").alias("mean_residual")))
 
 
+def store_price_model(rows: DataFrame, path: str) -> None:
+    """Fit price on the prepared features of ``rows`` and store model and preparation together."""
+    spark = rows.sparkSession
+    rows = model_rows(rows)
+    prep = fit_preparation(rows)
+    prep.save(spark, f"{path}/preparation")
+    fit_least_squares(prep.transform(rows), prep.features, FARES.target).save(spark, f"{path}/model")
+
+
+def store_price_model_csv(spark: SparkSession, csv_path: str, path: str) -> None:
+    """``store_price_model`` from a headered CSV export whose first column is the row id."""
+    store_price_model(read_csv_inferred(spark, csv_path), path)
+
+
+def stored_prediction(df: DataFrame, path: str) -> DataFrame:
+    """``df`` with the ``prediction`` of the model stored at ``path``.
+
+    Needs the category columns, duration and days_left.  Text that the model
+    never saw counts like null, and no row's prediction depends on other rows.
+    """
+    spark = df.sparkSession
+    prepared = FarePreparation.load(spark, f"{path}/preparation").transform(df)
+    return LinearModel.load(spark, f"{path}/model").transform(prepared).select(*df.columns, "prediction")
+
+
 def merge_comoments(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
     """Merge several (n, mean, co-moment) summaries."""
     p = len(parts[0][1]) if parts else 0

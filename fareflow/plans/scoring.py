@@ -164,8 +164,12 @@ def airline_prediction_counts(spark: SparkSession, root: str) -> DataFrame:
     return airline_counts(valid_results(scored_results(spark, root)))
 
 
-def price_histogram(results: DataFrame, bins: int = 15, col: str = "true_value") -> DataFrame:
-    """Equal-width histogram between the smallest and largest value; empty bins are 0."""
+def price_histogram(results: DataFrame, bins: int = 15, col: str = "true_value",
+                    weight: str | None = None) -> DataFrame:
+    """Equal-width histogram between the smallest and largest value; empty bins are 0.
+
+    With ``weight`` a row stands for that many equal ones.
+    """
     spark = results.sparkSession
     rng = results.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n"))
     lo = F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo"))
@@ -175,8 +179,9 @@ def price_histogram(results: DataFrame, bins: int = 15, col: str = "true_value")
     lo_s = edges.getField("lo")
     w_s = edges.getField("w")
     binned = (results.where(F.col(col).isNotNull())
-              .select(F.least(F.floor((F.col(col) - lo_s) / w_s), F.lit(bins - 1)).cast("int").alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
+              .select(F.least(F.floor((F.col(col) - lo_s) / w_s), F.lit(bins - 1)).cast("int").alias("bin"),
+                      (F.col(weight) if weight else F.lit(1)).alias("n"))
+              .groupBy("bin").agg(F.sum("n").alias("n")))
     # The bin index range is fixed by the requested number of bins.
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(binned, "bin", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareflow.session import work_dir
 from fareflow.streaming.fare_stream import raw_topic_stream, run_to_end
-from fareflow.streaming.monitors import run_airline_counts
+from fareflow.streaming.monitors import run_monitor
 
 # Keeps a long backlog out of a single micro-batch.
 FILES_PER_BATCH = 64
@@ -43,7 +43,7 @@ def live_airline_counts(spark: SparkSession, root: str, out_root: str | None = N
     """Score the topic as a stream and keep the per-airline count table updated as results arrive."""
     out = out_root or work_dir(spark, "fare_stream")
     tables = run_to_end(spark, _topic(spark, root), out)
-    return run_airline_counts(spark, tables)
+    return run_monitor(spark, tables)["airline_counts"]
 
 
 def out_of_sample_stream_score(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -13,9 +13,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def fare_messages(records: DataFrame, partitions: int = 1) -> DataFrame:
+    """Kafka's own columns as the raw fare messages that the streaming jobs read.
+
+    A Kafka offset is unique in its partition only; with the topic's number
+    of ``partitions`` it becomes a position that is unique in the whole topic.
+    """
+    return records.select(
+        (F.col("offset") * partitions + F.col("partition")).cast("long").alias("msg_offset"),
+        F.col("key").cast("string").alias("producer_key"), F.col("timestamp").alias("sent_at"),
+        F.col("value").cast("string").alias("payload"))
+
+
 @dataclass
 class Topic:
     path: str
@@ -40,11 +53,17 @@ class Topic:
         return spark.read.parquet(self.path)
 
     def read_stream(self, spark: SparkSession, schema: T.StructType,
-                    max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-        """Subscribe from the earliest message; the checkpoint keeps the position."""
+                    max_files_per_trigger: int | None = None, glob: str | None = None,
+                    start: str = "earliest") -> DataFrame:
+        """Subscribe from the ``earliest`` or, on Kafka, the ``latest`` message; the checkpoint keeps the position.
+
+        Kafka gives its own columns; ``fare_messages`` turns them into fare messages.
+        """
         if self.fmt == "kafka":
             return (spark.readStream.format("kafka").options(**(self.kafka_options or {}))
-                    .option("subscribe", self.path).option("startingOffsets", "earliest").load())
+                    .option("subscribe", self.path).option("startingOffsets", start).load())
+        if start != "earliest":
+            raise ValueError("a topic of files is read from its earliest message")
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -1,8 +1,9 @@
 """Streaming monitor tables over published results.
 
-Counts per airline are stored for each batch of results.  A batch that is
-published again, after a crash, has its counts replaced, so every result
-counts once; the full table is the sum over batches.
+Each batch of results leaves three small summaries: results per airline,
+results per price, and its latest rows.  A batch that is published again,
+after a crash, has its summaries replaced, so every result counts once.  The
+monitor's panels are built from the summaries of all batches.
 """
 
 from __future__ import annotations
@@ -10,39 +11,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.plans.scoring import airline_counts, latest_rows, price_histogram, valid_results
 from fareflow.streaming.fare_stream import FareStreamTables
 
 RESULT_ROW_SCHEMA = ("msg_offset bigint, true_value double, predicted_value double, "
                      "squared_error double, airline string, batch_id int")
+LATEST = 5
 
 
-def start_airline_counts(spark: SparkSession, tables: FareStreamTables, available_now: bool = True):
-    """Stream the results and keep the full count table per airline up to date."""
+def batch_summaries(results: DataFrame) -> dict[str, DataFrame]:
+    """What the panels need of one batch, whatever its size."""
+    valid = valid_results(results)
+    return {"airline_counts": airline_counts(valid),
+            "price_histogram": valid.groupBy("true_value").agg(F.count(F.lit(1)).alias("n")),
+            "latest_predictions": valid.orderBy(F.desc("msg_offset")).limit(LATEST)
+            .select("msg_offset", "true_value", "predicted_value")}
+
+
+def panels(summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The monitor's tables from the summaries of all batches."""
+    return {"airline_counts": summaries["airline_counts"].groupBy("airline").agg(F.sum("n").alias("n")),
+            "price_histogram": price_histogram(summaries["price_histogram"], weight="n"),
+            "latest_predictions": latest_rows(summaries["latest_predictions"], LATEST)}
+
+
+def start_monitor(spark: SparkSession, tables: FareStreamTables, available_now: bool = True):
+    """Stream the results and keep the monitor's tables up to date."""
     results = (spark.readStream.schema(RESULT_ROW_SCHEMA)
                .option("basePath", tables.path("model_results_rows"))
                .parquet(tables.path("model_results_rows")))
-    target, by_batch = tables.path("airline_counts"), tables.path("airline_counts_by_batch")
 
     def replace(df: DataFrame, _: int) -> None:
+        summaries = {}
         for row in df.select("batch_id").distinct().collect():
-            name = f"batch_id={row['batch_id']}"
             # All results of the batch as they stand now, whichever of its files are new.
-            now = spark.read.parquet(f"{tables.path('model_results_rows')}/{name}")
-            (now.where(F.col("true_value").isNotNull() & F.col("predicted_value").isNotNull()
-                       & F.col("airline").isNotNull())
-             .groupBy("airline").agg(F.count(F.lit(1)).alias("n"))
-             .write.mode("overwrite").parquet(f"{by_batch}/{name}"))
-        (spark.read.schema("airline string, n bigint, batch_id int").parquet(by_batch)
-         .groupBy("airline").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(target))
+            now = spark.read.parquet(tables.batch_path("model_results_rows", row["batch_id"]))
+            for name, summary in batch_summaries(now).items():
+                summary.write.mode("overwrite").parquet(tables.batch_path(f"{name}_by_batch", row["batch_id"]))
+                summaries[name] = summary.schema
+        stored = {name: spark.read.schema(schema).parquet(tables.path(f"{name}_by_batch"))
+                  for name, schema in summaries.items()}
+        for name, panel in (panels(stored) if stored else {}).items():
+            panel.write.mode("overwrite").parquet(tables.path(name))
 
     writer = (results.writeStream.foreachBatch(replace)
-              .option("checkpointLocation", tables.path("_checkpoint_airline_counts")))
+              .option("checkpointLocation", tables.path("_checkpoint_monitor")))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def run_airline_counts(spark: SparkSession, tables: FareStreamTables) -> DataFrame:
-    q = start_airline_counts(spark, tables)
+def run_monitor(spark: SparkSession, tables: FareStreamTables) -> dict[str, DataFrame]:
+    """Bring the monitor's tables up to date with all published results, and read them."""
+    q = start_monitor(spark, tables)
     q.awaitTermination()
-    return spark.read.parquet(tables.path("airline_counts"))
+    return {name: spark.read.parquet(tables.path(name))
+            for name in ("airline_counts", "price_histogram", "latest_predictions")}

@@ -56,17 +56,33 @@ def test_live_airline_counts_follow_results(spark, sf0001, tmp_path):
     assert dict(zip(counts.airline, counts.n)) == dict(zip(exp.airline, exp.n))
 
 
-def test_live_counts_stay_exact_when_a_batch_is_published_again(spark, sf0001, tmp_path):
+def test_live_tables_stay_exact_when_a_batch_is_published_again(spark, sf0001, tmp_path):
     from fareflow.plans.stream_jobs import live_airline_counts
     from fareflow.streaming.fare_stream import FareStreamTables
-    from fareflow.streaming.monitors import run_airline_counts
+    from fareflow.streaming.monitors import run_monitor
     out = str(tmp_path / "out")
-    before = sorted(map(tuple, live_airline_counts(spark, sf0001, out).collect()))
+    live_airline_counts(spark, sf0001, out)
     tables = FareStreamTables(out)
     path = tables.batch_path("model_results_rows", 0)
     again = spark.createDataFrame(spark.read.parquet(path).toPandas(), spark.read.parquet(path).schema)
     again.write.mode("overwrite").parquet(path)
-    assert sorted(map(tuple, run_airline_counts(spark, tables).collect())) == before
+    live = run_monitor(spark, tables)
+    results = S.valid_results(tables.results(spark))
+    for name, batch in (("airline_counts", S.airline_counts(results)), ("price_histogram", S.price_histogram(results)),
+                        ("latest_predictions", S.latest_rows(results))):
+        assert sorted(map(tuple, live[name].collect())) == sorted(map(tuple, batch.collect())), name
+
+
+def test_kafka_records_become_fare_messages(spark):
+    from fareflow.sources.topics import fare_messages
+    # Two records made up for the test, with the columns that Kafka gives.
+    rows = [(bytearray(b"1"), bytearray(b"{}"), "fares", p, 7, 0) for p in (0, 1)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestampType int"
+    ).selectExpr("*", "timestamp'2024-01-01 00:00:00' AS timestamp")
+    got = fare_messages(records, partitions=2)
+    assert got.columns == ["msg_offset", "producer_key", "sent_at", "payload"]
+    assert sorted((r.msg_offset, r.producer_key, r.payload) for r in got.collect()) == [(14, "1", "{}"), (15, "1", "{}")]
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
