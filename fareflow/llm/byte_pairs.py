@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from fareflow.llm.text import utf8
 from fareflow.session import work_dir
 
 # Splits a text in words, each of which is encoded on its own.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 BLOCK_BYTES = 16 << 20
 
 
@@ -35,6 +36,28 @@ def token_bytes(path: str) -> dict[int, bytes]:
         return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
 
 
+def word_splitter() -> Callable[[str], list[str]]:
+    """Cuts a text into the words of ``PATTERN``.
+
+    Python's own engine takes half the time of ``regex`` once the character
+    classes are spelt out.  It is only quick for characters of up to 16 bits,
+    so texts with others (emoji, rare scripts) go to ``regex``.
+    """
+    import regex
+
+    characters = "".join(chr(c) for c in range(1 << 16) if not 0xD800 <= c < 0xE000)
+    spelt = PATTERN
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        runs = regex.findall(f"{kind}+", characters)
+        spelt = spelt.replace(kind, "".join(f"{run[0]}-{run[-1]}" for run in runs))
+    short, full = re.compile(spelt).findall, regex.compile(PATTERN).findall
+
+    def split(text: str) -> list[str]:
+        return (short if len(text.encode("utf-16-le")) == 2 * len(text) else full)(text)
+
+    return split
+
+
 class Positions(dict):
     """Number of each distinct word, in order of first use."""
 
@@ -59,9 +82,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     buckets by ``block``, so that ids can join it without moving it again.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        split = regex.compile(PATTERN).findall
+        split = word_splitter()
         task = TaskContext.get().partitionId() << 32
         done = 0
 

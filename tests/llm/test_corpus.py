@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 import xxhash
 from pyspark.sql import functions as F
 
@@ -227,6 +228,18 @@ def test_byte_pairs_equal_the_library(docs, none):
     assert byte_pairs.encode_documents(none).count() == 0
 
 
+def test_words_of_any_characters():
+    split = byte_pairs.word_splitter()
+    whole = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    rng = random.Random(5)
+    common = " \n\t\x1c\x85\xa0\u2028\u3000'stx0"
+    for top in (0x80, 0xD800, 0x1F700):
+        for _ in range(300):
+            text = "".join(rng.choice(common) if rng.random() < 0.5 else chr(rng.randrange(top)) for _ in range(80))
+            text = text.encode(errors="ignore").decode()
+            assert split(text) == whole.findall(text)
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(2)
     unary, step, sizes = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([3, 1, 3])
