@@ -40,6 +40,9 @@ from fareflow.session import checkpointed, default_parallelism
 RCOND = 1e-10
 FINAL_BLOCK = 2**31 - 1
 INITIAL_BLOCK = -1
+# Largest loss of accuracy (as a ratio) that co-moments may have.
+MAX_LOSS = 1e-6
+_FIRST_CHUNK = 32
 _CHUNK = 4096
 
 
@@ -89,43 +92,89 @@ def _predict(means: np.ndarray, rs: np.ndarray, xs: np.ndarray, d: int, scaled:
     return means[:, d] + np.einsum("mi,mi->m", xs - means[:, :d], beta)
 
 
+def _row_by_row(z: np.ndarray, start, include_current: bool, rcond: float) -> np.ndarray:
+    """Predictions for rows ``z`` from a QR factor updated at every row."""
+    m, p = z.shape
+    n, mean, r = start
+    means, rs = np.empty((m, p)), np.empty((m, p, p))
+    valid = np.ones(m, dtype=bool)
+    for k, row in enumerate(z):
+        if not include_current:
+            means[k], rs[k], valid[k] = mean, r, n > 0
+        n += 1
+        delta = row - mean
+        mean = mean + delta / n
+        if n > 1:
+            r = np.linalg.qr(np.vstack([r, np.sqrt((n - 1) / n) * delta]), mode="r")[:p]
+        if include_current:
+            means[k], rs[k] = mean, r
+    out = _predict(means, rs, z[:, :p - 1], p - 1, include_current, rcond)
+    out[~valid] = np.nan
+    return out
+
+
+def _all_at_once(z: np.ndarray, start, include_current: bool) -> np.ndarray | None:
+    """Predictions for rows ``z`` from cumulative co-moments.
+
+    None if any row's fit is too close to singular for them: co-moments square
+    the condition number.  Features that are constant so far get no weight.
+    """
+    n0, mean, r = start
+    if n0 == 0:
+        return None
+    m, p = z.shape
+    d = p - 1
+    w = z - mean
+    total, square = np.zeros((m + 1, p)), np.zeros((m + 1, p, p))
+    np.cumsum(w, axis=0, out=total[1:])
+    np.cumsum(w[:, :, None] * w[:, None, :], axis=0, out=square[1:])
+    rows = slice(1, None) if include_current else slice(0, m)
+    n, total, square = (n0 + np.arange(m + 1.0))[rows, None], total[rows], square[rows] + r.T @ r
+    moments = square - total[:, :, None] * (total / n)[:, None, :]
+    spread = np.einsum("mii->mi", moments)[:, :d]
+    before = np.einsum("mii->mi", square)[:, :d]
+    varies = before > 0
+    if (spread[varies] <= MAX_LOSS * before[varies]).any():
+        return None
+    norm = np.sqrt(np.where(varies, spread, 1.0))
+    if (np.where(varies, norm, 0).max(axis=1) * MAX_LOSS > np.where(varies, norm, np.inf).min(axis=1)).any():
+        return None
+    scaled = moments[:, :d, :d] / (norm[:, :, None] * norm[:, None, :]) + np.eye(d) * ~varies[:, None, :]
+    try:
+        inverse = np.linalg.inv(scaled)
+    except np.linalg.LinAlgError:
+        return None
+    if not np.abs(inverse).max() * MAX_LOSS < 1:
+        return None
+    beta = np.einsum("mij,mj->mi", inverse, moments[:, :d, d] / norm) / norm
+    at = mean + total / n
+    return at[:, d] + np.einsum("mi,mi->m", z[:, :d] - at[:, :d], beta)
+
+
 def replay(z: np.ndarray, start, include_current: bool, rcond: float = RCOND) -> tuple[np.ndarray, tuple]:
     """Predictions for rows ``z`` (ordered) from ``start``; returns (predictions, end state).
 
+    Rows are scored in chunks, from cumulative co-moments where the fits are
+    well conditioned and row by row elsewhere, mostly in the first few rows.
+
     With ``include_current`` the fitted value at a training row is the same
     for every least-squares solution, so columns are rescaled to unit norm
     before the pseudo-inverse for accuracy; otherwise the minimum-norm
     solution is taken in the original scale, as stated.
     """
-    m, p = z.shape
-    d = p - 1
-    n, mean, r = start
-    mean = mean.copy()
-    preds = np.full(m, np.nan)
-    for lo in range(0, m, _CHUNK):
-        hi = min(m, lo + _CHUNK)
-        means = np.empty((hi - lo, p))
-        rs = np.empty((hi - lo, p, p))
-        valid = np.ones(hi - lo, dtype=bool)
-        for k in range(lo, hi):
-            row = z[k]
-            if not include_current:
-                means[k - lo] = mean
-                rs[k - lo] = r
-                valid[k - lo] = n > 0
-            n1 = n + 1
-            delta = row - mean
-            mean = mean + delta / n1
-            if n > 0:
-                r = np.linalg.qr(np.vstack([r, np.sqrt(n / n1) * delta]), mode="r")[:p]
-            n = n1
-            if include_current:
-                means[k - lo] = mean
-                rs[k - lo] = r
-        out = _predict(means, rs, z[lo:hi, :d], d, include_current, rcond)
-        out[~valid] = np.nan
-        preds[lo:hi] = out
-    return preds, (n, mean, r)
+    state, preds = start, [np.zeros(0)]
+    lo, size = 0, _FIRST_CHUNK
+    while lo < len(z):
+        part = z[lo:lo + size]
+        out = _all_at_once(part, state, include_current)
+        if out is None:
+            out = _row_by_row(part, state, include_current, rcond)
+        else:
+            size = min(2 * size, _CHUNK)
+        preds.append(out)
+        state = merge_states(state, block_state(part))
+        lo += len(part)
+    return np.concatenate(preds), state
 
 
 def _state_from(row, p: int):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from fareflow.operators import expanding
 from fareflow.operators.ordering import positions, rank_by_count, running_aggregates
 
 
@@ -49,3 +51,19 @@ def test_rank_by_count_sorted_path_matches_window(spark):
     assert a == b
     exp = sorted([r for r in rows if r[0] == "c"], key=lambda r: (-r[2], r[1]))
     assert [a[("c", r[1])] for r in exp] == list(range(400))
+
+
+@pytest.mark.parametrize("include_current", [True, False])
+def test_replay_equals_refits(include_current):
+    """Columns that vary late, never, or almost with another one; the history starts before the rows."""
+    rng = np.random.default_rng(3)
+    z = np.c_[rng.integers(0, 5, (700, 3)), np.arange(700) // 300, np.full(700, 2), np.zeros((700, 2))].astype(float)
+    z[:, 5] = z[:, 0] + np.where(np.arange(700) > 500, rng.normal(0, 1e-3, 700), 0)
+    z[:, 6] = 4000 + z[:, :3] @ [300, -80, 20] + rng.normal(0, 200, 700)
+    found, _ = expanding.replay(z[40:], expanding.block_state(z[:40]), include_current)
+    for row in range(40, 700, 11):
+        past = z[:row + include_current]
+        x, y = past[:, :-1] - past[:, :-1].mean(axis=0), past[:, -1] - past[:, -1].mean()
+        beta = np.linalg.lstsq(x, y, rcond=1e-10)[0]
+        expected = past[:, -1].mean() + (z[row, :-1] - past[:, :-1].mean(axis=0)) @ beta
+        assert found[row - 40] == pytest.approx(expected, rel=1e-6)
