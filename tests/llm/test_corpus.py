@@ -217,6 +217,31 @@ def test_repeated_passages(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def hashed_words(text: str) -> np.ndarray:
+    return passages.shingles(text.encode().split()).astype("<u4")
+
+
+def test_passage_with_a_phrase_that_stands_earlier():
+    shared = prose(60, 31).split()
+    source = hashed_words(" ".join([*shared[25:35], prose(50, 32), *shared, prose(20, 33)]))
+    later = hashed_words(" ".join([prose(30, 34), *shared, prose(30, 35)]))
+    assert (30, 85, 60, 115, 1.0) in passages.matching_passages(later, source, 46, 0.8)
+
+
+def test_passages_of_repeated_lines():
+    rng = random.Random(5)
+    lines = [prose(9, 40 + i) for i in range(6)]
+    source, later = ([rng.choice(lines) for _ in range(40)] for _ in range(2))
+    later[10:20] = source[25:35]
+    a, b = hashed_words(" ".join(later)), hashed_words(" ".join(source))
+    runs = {b[j:j + 46].tobytes() for j in range(len(b) - 45)}
+    covered = np.zeros(len(a), bool)
+    for first, last, *_ in passages.matching_passages(a, b, 46, 0.8):
+        covered[first:last + 1] = True
+    exact = [i for i in range(len(a) - 45) if a[i:i + 46].tobytes() in runs]
+    assert len(exact) >= 41 and all(covered[i:i + 46].all() for i in exact)
+
+
 def test_byte_pairs_equal_the_library(docs, none):
     import tiktoken
 
