@@ -242,6 +242,13 @@ def test_passages_of_repeated_lines():
     assert len(exact) >= 41 and all(covered[i:i + 46].all() for i in exact)
 
 
+def test_every_copy_of_a_passage_goes(spark):
+    notice = prose(60, 61)
+    own = prose(1000, 62)
+    table = spark.createDataFrame([(1, f"{prose(90, 63)} {notice}"), (2, f"{notice} {own} {notice}")], "doc_id long, text string")
+    assert [r.text.split() for r in passages.drop_repeated_passages(table).filter("doc_id = 2").collect()] == [own.split()]
+
+
 def test_byte_pairs_equal_the_library(docs, none):
     import tiktoken
 
