@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.store import read, shuffle_width, stored
-from fareflow.llm.vectors import matrix, packed, products, unpacked, whole_components
+from fareflow.llm.store import shuffle_width, stored
+from fareflow.llm.vectors import matrix, packed, products, unpacked
 
 POSITIVES = 5
 NEGATIVES = 3
@@ -228,14 +228,3 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     return (found.withColumn("place", F.col("range") + 1).join(near, ["anchor_id", "place"])
             .select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
                     F.col("score").alias("negative_score")))
-
-
-def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every fiftieth vector of ``embeddings``.
-
-    Every seventh vector has its label moved on by one, which stands for
-    labels that annotators got wrong.
-    """
-    vectors = whole_components(read(spark, folder, "embeddings"), 256)
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
