@@ -25,17 +25,26 @@ def text_schema(keys: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys])
 
 
+# Key of the object that stands behind a payload while it is parsed.
+END_KEY = "\u0001end"
+
+
 def parse_object(payload, keys: Sequence[str]) -> Column:
     """Parse a JSON object payload to a struct of text fields.
 
     The struct is null unless the payload is exactly one JSON object.  A plain
-    parse would stop after the first object and ignore what follows; as the
-    only element of an array, the payload has to parse to its end.
+    parse would stop after the first object and ignore what follows.  So the
+    payload is parsed as the first of two array elements: the second one only
+    arrives if the payload ended where its object did.  It carries a hash of
+    the payload, which no payload can hold itself.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    found = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(text_schema(keys)),
+    mark = F.xxhash64(p).cast("string")
+    end = F.concat(F.lit(',{"\\u0001end":"'), mark, F.lit('"}]'))
+    found = F.from_json(F.concat(F.lit("["), p, end), T.ArrayType(text_schema([*keys, END_KEY])),
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, found[0])
+    whole = (F.size(found) == 2) & (found[1].getField(END_KEY) == mark)
+    return F.when(whole, found[0])
 
 
 def is_object(parsed: Column) -> Column:
