@@ -137,7 +137,9 @@ def _all_at_once(z: np.ndarray, start, include_current: bool) -> np.ndarray | No
     if (spread[varies] <= MAX_LOSS * before[varies]).any():
         return None
     norm = np.sqrt(np.where(varies, spread, 1.0))
-    if (np.where(varies, norm, 0).max(axis=1) * MAX_LOSS > np.where(varies, norm, np.inf).min(axis=1)).any():
+    uneven = (np.where(varies, norm, 0).max(axis=1) * MAX_LOSS > np.where(varies, norm, np.inf).min(axis=1)).any()
+    # Only fits without the current row depend on the columns' scales.
+    if uneven and not include_current:
         return None
     scaled = moments[:, :d, :d] / (norm[:, :, None] * norm[:, None, :]) + np.eye(d) * ~varies[:, None, :]
     try:
