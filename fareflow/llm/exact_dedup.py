@@ -50,12 +50,18 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = content_h
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    keep = (exact_copies(docs).filter("kept")
-            .select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__sha")))
-    keyed = docs.withColumn("__key", F.unhex(F.sha2(one_space(F.col("text")), 256)))
-    same = keyed["doc_id"].eqNullSafe(keep["__id"]) & (keyed["__key"] == keep["__sha"])
-    return keyed.join(keep, same, "left_semi").dropDuplicates(["doc_id", "__key"]).drop("__key")
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Nulls, empty texts, repeated rows and empty tables count as in
+    ``exact_copies``.  The choice is made on narrow rows; then the documents
+    move once, to the keys that stay, and repeated rows fall away right there.
+    """
+    def key(doc_id: Column, sha: Column) -> Column:
+        return F.unhex(F.sha2(F.concat_ws(":", doc_id.cast("string"), sha), 256))
+
+    keep = exact_copies(docs).filter("kept").select(key(F.col("doc_id"), F.col("text_sha256")).alias("__key"))
+    keyed = docs.withColumn("__key", key(F.col("doc_id"), F.sha2(one_space(F.col("text")), 256)))
+    return keyed.join(keep, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

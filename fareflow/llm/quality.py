@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,9 +146,9 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> t
 def text_scores(texts: Iterator[bytes], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Share of each text (by length) that stands in good lines, from 0 to 1."""
     weights, step = model
-    texts, out = list(texts), [np.zeros(0)]
-    for at in range(0, len(texts), 1000):
-        cells, lengths = zip(*map(line_cells, texts[at:at + 1000]))
+    out = [np.zeros(0)]
+    for some in batched(texts, 500):
+        cells, lengths = zip(*map(line_cells, some))
         sizes = np.array([len(x) for x in lengths])
         unary = np.concatenate([weights[c].sum(axis=1) for c in cells])
         good = np.exp(marginals(unary, sizes, step)[0][:, 1])
@@ -175,14 +175,16 @@ def scored(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = GOOD_FROM) -> DataFrame:
     """The rows of ``docs`` whose score reaches ``threshold``, with all their columns.
 
-    The score is computed next to each row, so nothing is shuffled.
+    The score is computed next to each row, so nothing is shuffled.  Null and
+    empty texts are one empty line and get its score; repeated rows stay or go
+    together, and an empty table stays empty.
     """
     model = train(docs, labels)
 
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(text_scores(((t or "").encode() for t in texts), model), dtype="float64")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(text_scores(utf8(texts), model), pa.float64())
 
-    return docs.filter(F.pandas_udf(score, "double")(F.col("text")) >= threshold)
+    return docs.filter(F.arrow_udf(score, "double")(F.col("text")) >= threshold)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
