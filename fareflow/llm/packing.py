@@ -80,7 +80,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, max_tokens: int
                 ids = ids_of.of(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     own = ids[at:at + 4 * max_tokens]
-                    for column, value in zip(rows, (doc, piece, at // 4, len(own) // 4, zlib.crc32(own), own)):
+                    # Ids that nobody asked for aren't held until the batch ends.
+                    for column, value in zip(rows, (doc, piece, at // 4, len(own) // 4, zlib.crc32(own),
+                                                    own if with_ids else None)):
                         column.append(value)
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             arrays = [pa.array(x, k) for x, k in zip(rows, kinds)][:5 + with_ids]
