@@ -9,7 +9,10 @@ A line counts when it has both readings written as digits.digits.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,13 +77,28 @@ def run_log_means_pivot(spark: SparkSession, root: str) -> DataFrame:
     return means_pivot(run_log_parse(spark, root))
 
 
+def kernel_sums(batches: Iterator[pd.DataFrame], points: int) -> Iterator[pd.DataFrame]:
+    """Kernel sums of some values at the grid points of their curve, ``points`` numbers for each curve."""
+    sums: dict[tuple, np.ndarray] = {}
+    for batch in batches:
+        for curve, own in batch.groupby(["experiment", "metric", "n", "h", "start", "step"]):
+            x = curve[4] + np.arange(points) * curve[5]
+            total = sums.setdefault(curve, np.zeros(points))
+            for some in np.array_split(own["value"].to_numpy(float), len(own) // 5000 + 1):
+                total += np.exp(-0.5 * ((x[:, None] - some) / curve[3]) ** 2).sum(axis=1)
+    for (experiment, metric, n, h, start, step), total in sums.items():
+        point = np.arange(points)
+        yield pd.DataFrame({"experiment": experiment, "metric": metric, "point": point, "x": start + point * step,
+                            "density": total / (n * h * math.sqrt(2 * math.pi))})
+
+
 def density_curves(parsed: DataFrame, points: int = KDE_POINTS) -> DataFrame:
     """Gaussian kernel density of time and memory per experiment.
 
     Bandwidth h = sd * n^(-1/5) (Scott's rule); ``points`` equally spaced x
-    from min - 3h to max + 3h.  Each value adds its kernel to the fixed grid
-    of its curve, and the contributions are summed with partial aggregation,
-    so a large experiment is spread over many tasks.
+    from min - 3h to max + 3h.  A task adds the kernels of its values in one
+    array for each curve, so a large experiment is spread over many tasks and
+    only ``points`` rows of each leave a task.
     """
     vals = long_metrics(parsed)
     stats = (vals.groupBy("experiment", "metric")
@@ -88,18 +106,12 @@ def density_curves(parsed: DataFrame, points: int = KDE_POINTS) -> DataFrame:
                   F.min("value").alias("lo"), F.max("value").alias("hi"))
              .where((F.col("n") >= 2) & (F.col("sd") > 0))
              .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-             .withColumn("start", F.col("lo") - 3 * F.col("h"))
-             .withColumn("step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = (vals.join(stats, ["experiment", "metric"], "inner")
-               .select("experiment", "metric", "n", "h", "start", "step", "value",
-                       F.explode(grid).alias("point"))
-               .withColumn("x", F.col("start") + F.col("point") * F.col("step"))
-               .withColumn("k", F.exp(-0.5 * F.pow((F.col("x") - F.col("value")) / F.col("h"), 2))
-                           / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))))
-    return (contrib.groupBy("experiment", "metric", "point")
-            .agg(F.first("x").alias("x"), (F.sum("k") / F.first("n")).alias("density"))
-            .select("experiment", "metric", F.col("point").cast("int"), "x", "density"))
+             .select("experiment", "metric", "n", "h", (F.col("lo") - 3 * F.col("h")).alias("start"),
+                     ((F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)).alias("step")))
+    return (vals.join(stats, ["experiment", "metric"])
+            .mapInPandas(lambda batches: kernel_sums(batches, points),
+                         "experiment string, metric string, point int, x double, density double")
+            .groupBy("experiment", "metric", "point").agg(F.first("x").alias("x"), F.sum("density").alias("density")))
 
 
 def run_density_curves(spark: SparkSession, root: str) -> DataFrame:

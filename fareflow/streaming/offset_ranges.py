@@ -49,26 +49,33 @@ def plan_ranges(messages: DataFrame, folder: str, start: str = "earliest", size:
         append([(number + i, r["first"], r["last"] + 1) for i, r in enumerate(ends)])
 
 
-def run_topic(spark: SparkSession, topic: Callable[[], DataFrame], out_root: str,
-              scorers: tuple[str, ...] = ("in_sample",), seed_state: DataFrame | None = None,
-              start: str = "earliest", size: int = OFFSETS_PER_BATCH) -> FareStreamTables:
-    """Process everything that the topic holds beyond the last run's end, in offset order.
+def follow_topic(spark: SparkSession, topic: Callable[[], DataFrame], tables: FareStreamTables,
+                 process: Callable[[DataFrame, int], None], start: str = "earliest", size: int = OFFSETS_PER_BATCH) -> None:
+    """Call ``process(messages, number)`` for each range beyond the last run's end, in offset order.
 
     ``topic`` reads the messages as they stand now (``msg_offset``,
-    ``producer_key``, ``sent_at``, ``payload``).  A range's number is its batch
-    id, so a range that runs again replaces what it wrote.
+    ``producer_key``, ``sent_at``, ``payload``).  After a stop a range may run
+    again with the same number, so ``process`` should replace what it wrote.
     """
-    tables = FareStreamTables(out_root)
     plan = tables.path("offset_ranges")
     plan_ranges(topic(), plan, start, size)
 
-    def process(ranges: DataFrame, _: int) -> None:
+    def batch(ranges: DataFrame, _: int) -> None:
         messages = topic()
         for r in ranges.where(F.col("number") > START).orderBy("number").collect():
-            own = (F.col("msg_offset") >= r["first"]) & (F.col("msg_offset") < r["past"])
-            process_batch(spark, tables, messages.where(own), r["number"], tuple(scorers), seed_state)
+            process(messages.where((F.col("msg_offset") >= r["first"]) & (F.col("msg_offset") < r["past"])), r["number"])
 
-    query = (spark.readStream.schema(RANGES).parquet(plan).writeStream.foreachBatch(process)
+    query = (spark.readStream.schema(RANGES).parquet(plan).writeStream.foreachBatch(batch)
              .option("checkpointLocation", tables.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def run_topic(spark: SparkSession, topic: Callable[[], DataFrame], out_root: str,
+              scorers: tuple[str, ...] = ("in_sample",), seed_state: DataFrame | None = None,
+              start: str = "earliest", size: int = OFFSETS_PER_BATCH) -> FareStreamTables:
+    """Score everything that the topic holds beyond the last run's end (see ``follow_topic``)."""
+    tables = FareStreamTables(out_root)
+    follow_topic(spark, topic, tables,
+                 lambda messages, number: process_batch(spark, tables, messages, number, tuple(scorers), seed_state),
+                 start, size)
     return tables
