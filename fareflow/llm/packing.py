@@ -18,6 +18,8 @@ from fareflow.llm.text import utf8
 MAX_TOKENS = 2048
 SEPARATOR_ID = 0
 CACHED_WORDS = 700_000
+# Where other stages need the workers' memory too; tokenising then takes a fifth longer.
+FEWER_CACHED_WORDS = 250_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -28,8 +30,9 @@ class WordIds(dict):
     a text are those of its words in a row.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
         super().__init__()
+        self.most = most
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -38,7 +41,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         # Words in use move on when the table is full; the others go.
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.most:
             self.earlier = dict(self)
             self.clear()
         found = self.earlier.get(word)
@@ -53,8 +56,8 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def word_ids(path: str, most: int = CACHED_WORDS) -> WordIds:
+    return WordIds(path, most)
 
 
 def default_tokenizer() -> str:
@@ -62,7 +65,7 @@ def default_tokenizer() -> str:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, max_tokens: int = MAX_TOKENS,
-                 with_ids: bool = False) -> DataFrame:
+                 with_ids: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of at most ``max_tokens`` ids of every document, ended by a separator id.
 
     Only longer documents are cut; all their pieces but the last are full.
@@ -73,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, max_tokens: int
     end = np.array([SEPARATOR_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_ids(path)
+        ids_of = word_ids(path, cached_words)
         for batch in batches:
             rows: list[list] = [[] for _ in range(6)]
             for doc, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
@@ -180,9 +183,10 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None, size: int =
     """One row per sequence: ``sequence_id``, ``n_tokens`` and its ``members`` in order.
 
     A member names the document, and which of its ids (``start``, ``length``)
-    stand at which ``offset``.
+    stand at which ``offset``.  Null and empty texts are a separator alone,
+    repeated rows are packed each, and an empty table gives no sequences.
     """
-    pieces = stored(token_pieces(docs, tokenizer, size), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer, size, cached_words=FEWER_CACHED_WORDS), "pieces")
     member = F.struct("offset", "doc_id", "piece", "start", "length")
     return (pack(pieces, size).groupBy("sequence_id")
             .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(member)).alias("members"))
