@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
+    "licensed under the gnu affero general public license": "agpl",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable": "zlib",
+    "distributed under the boost software license version 1 0": "bsl-1.0",
+    "subject to the terms of the common development and distribution license": "cddl",
+    "made available under the terms of the eclipse public license": "epl",
+    "this font software is licensed under the sil open font license version 1 1": "ofl-1.1",
+    "licensed under the european union public licence": "eupl",
+    "has waived all copyright and related or neighboring rights to this work": "cc0-1.0",
 }
 LETTERS_PER_EDIT = 12
 
@@ -61,16 +71,23 @@ def _search(notices: tuple[tuple[str, str], ...], letters_per_edit: int):
     return automaton, patterns
 
 
-def phrase_hits(text: str) -> Iterator[tuple]:
+def word_gaps(text: str) -> np.ndarray:
+    """Where the spaces of ``text`` stand, so that a place's word is found by binary search."""
+    return np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32)
+
+
+def phrase_hits(text: str, gaps: np.ndarray) -> Iterator[tuple]:
     """Every place of a phrase in ``text``, words between single spaces and at both ends."""
     for phrase, label in PHRASES.items():
-        at = text.find(f" {phrase} ")
+        places, at = [], text.find(f" {phrase} ")
         while at >= 0:
-            yield label, False, text.count(" ", 0, at), phrase.count(" ") + 1, 0, 1.0
+            places.append(at)
             at = text.find(f" {phrase} ", at + 1)
+        for word in np.searchsorted(gaps, places).tolist():
+            yield label, False, word, phrase.count(" ") + 1, 0, 1.0
 
 
-def notice_hits(text: str, notices: dict[str, str], letters_per_edit: int) -> Iterator[tuple]:
+def notice_hits(text: str, gaps: np.ndarray, notices: dict[str, str], letters_per_edit: int) -> Iterator[tuple]:
     """Best match of each notice around its seeds, one for each stretch of text."""
     automaton, patterns = _search(tuple(notices.items()), letters_per_edit)
     windows: dict[int, list[list[int]]] = {}
@@ -89,7 +106,7 @@ def notice_hits(text: str, notices: dict[str, str], letters_per_edit: int) -> It
         for start, stop in own:
             for m in pattern.finditer(text, start, min(stop, len(text))):
                 edits = sum(m.fuzzy_counts)
-                first = text.count(" ", 0, m.start() + 1) - (text[m.start()] != " " if m.end() > m.start() else 0)
+                first = int(np.searchsorted(gaps, m.start() + 1)) - (text[m.start()] != " " if m.end() > m.start() else 0)
                 yield label, True, max(0, first), len(m.group().split()), edits, 1 - edits / length
 
 
@@ -113,9 +130,10 @@ def notices_in(docs: DataFrame, notices: dict[str, str] | None = None,
             for raw in utf8(batch.column("text")):
                 words = raw.translate(WORD).split()
                 text = f" {b' '.join(words).decode()} "
+                gaps = word_gaps(text)
                 sizes.append(len(words))
                 hits.append([dict(zip(names, h)) for h in
-                             (*phrase_hits(text), *notice_hits(text, known, letters_per_edit))])
+                             (*phrase_hits(text, gaps), *notice_hits(text, gaps, known, letters_per_edit))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(hits, kind)],
                 ["doc_id", "n_words", "hits"])
