@@ -111,8 +111,9 @@ def needed_cells(summary: list, pivots: np.ndarray, top: int) -> list[tuple[int,
 def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, pivots: int = PIVOTS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``top`` best rows.
 
-    ``vectors`` has ``vec_id`` and ``v`` (whole numbers, equally many in each
-    row).  The query's own id is no candidate; ties go to the smaller id.
+    ``vectors`` has ``vec_id`` and ``v`` (whole numbers).  Vectors shorter than
+    the longest one count as having zeros at their end, which changes no inner
+    product.  The query's own id is no candidate; ties go to the smaller id.
     Repeated rows are candidates each.  No vectors give an empty result.
 
     Pivots are a fixed number of rows chosen by hash, so only they and one
@@ -121,6 +122,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
     leaves ``top`` rows a query.
     """
     spark = vectors.sparkSession
+    longest = vectors.agg(F.max(F.size("v"))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("v"))
+    vectors = vectors.withColumn("v", F.when(F.size("v") == longest, F.col("v")).otherwise(F.concat("v", zeros)))
     vectors = vectors.withColumn("query", F.lit(False)).unionByName(
         vectors.filter(is_query).withColumn("query", F.lit(True)))
     chosen = vectors.filter("not query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
