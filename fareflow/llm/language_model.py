@@ -1,172 +1,126 @@
-"""Text scores from a probabilistic suffix tree, beside a word-frequency baseline."""
+"""Text scores from a probabilistic suffix tree over words, beside a word-frequency baseline.
+
+The states of the tree are contexts of up to ``DEPTH`` words.  They stay
+partitioned: each block of texts sends its distinct word runs to the tasks
+that add them up, and gets the corpus totals back.  Nothing of the model
+passes through one task or the driver, and it grows with the corpus.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.llm.columns import squeezed, unsqueezed
 from fareflow.llm.store import read, shuffle_width, stored
-from fareflow.llm.text import LOWER, utf8
-
-DEPTH = 5
-LEAST_SHARE = 3e-7
-LEAST_COUNT = 8
-LEAST_GAIN = 10.0
-DISCOUNT = 0.8
-HEAD_WORDS = 200_000
+from fareflow.llm.text import utf8, words
+from fareflow.session import work_dir
+
+# Most words of a context.
+DEPTH = 2
+# A context stays if it predicts the words after it better than its suffix does by this much (natural logarithm).
+LEAST_GAIN = 2.0
+# A context seen n times has about n ** VARIETY different words after it.
+VARIETY = 0.75
 HOLD_OUT = (7, 2)
 
-SYMBOLS = b"\x00" * DEPTH
-# Lower case; NUL marks what stands before a text and so becomes another control byte.
-PLAIN = b"\x01" + LOWER[1:]
-SLICE = 1 << 22
-HELD_WORDS = 600_000
-
-
-def symbol_stream(texts: list[list[bytes]]) -> tuple[bytes, np.ndarray]:
-    """All texts end to end: words between single spaces, then a line feed; and where each starts."""
-    parts = [SYMBOLS + b" ".join(words) + b"\n" for words in texts]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    return b"".join(parts), np.cumsum(sizes) - sizes
-
-
-def grams(stream: bytes, start: int, stop: int) -> np.ndarray:
-    """Each symbol from ``start`` to ``stop`` with the DEPTH before it, the symbol in the highest byte.
-
-    Grams that agree in their latest symbols then sort together.
-    """
-    take = DEPTH + 1
-    padded = bytes(8) if start < 8 else b""
-    body = padded + stream[max(0, start - 8):stop]
-    last = len(padded) + start - max(0, start - 8)
-    view = np.ndarray((stop - start,), "<u8", body, last - 7, (1,))
-    return view.astype(np.uint64) >> np.uint64(8 * (8 - take)) << np.uint64(8 * (8 - take))
-
-
-def cut(keys: np.ndarray, length: int) -> np.ndarray:
-    """The latest ``length`` symbols of each gram."""
-    shift = np.uint64(8 * (8 - length))
-    return keys >> shift << shift
-
-
-def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and how often each occurs."""
-    ranked = np.sort(keys)
-    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return ranked[first], np.diff(np.r_[first, len(keys)])
-
-
-def places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each key stands in ``known`` (distinct, sorted, with all keys).
-
-    One look in a hash table serves most keys; the few whose slot another key
-    took are searched.  Sorting with positions costs several times as much.
-    """
-    bits = max(8, int(len(known)).bit_length() + 3)
-    def slot(x: np.ndarray) -> np.ndarray:
-        return (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
-
-    table = np.zeros(1 << bits, np.int32)
-    table[slot(known)] = np.arange(len(known), dtype=np.int32)
-    at = table[slot(keys)]
-    lost = np.flatnonzero(known[at] != keys)
-    at[lost] = np.searchsorted(known, keys[lost])
-    return at
-
-
-class SuffixTree:
-    """States (contexts) of up to DEPTH symbols with smoothed next-symbol distributions.
-
-    ``counts[n]`` has the strings of n + 1 symbols that are frequent enough.
-    A context s stays if the next symbols after it differ from those after its
-    suffix: sum over a of N(sa) log(P(a|s) / P(a|suffix)) reaches
-    ``least_gain``; suffixes of a context that stays stay too.  Symbols not
-    listed after a context share what is left over, as after its suffix.
+BLOCK_WORDS = 1 << 20
+# Gains travel as whole parts of this size, so that their sums don't depend on their order.
+GRAIN = 16
+START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+FACTOR = np.uint64(0xD6E8FEB86659FD93)
+REQUEST = "part int, block long, kind int, n int, keys binary, amounts binary"
+ANSWER = "block long, kind int, part int, n int, totals binary, different long"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * FACTOR
+    return x ^ (x >> np.uint64(32))
+
+
+class Texts:
+    """Texts end to end as symbols: a start, the words' hashes, and an end."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, learned: np.ndarray):
+        self.first = np.cumsum(sizes + 2) - sizes - 2
+        last = self.first + sizes + 1
+        self.symbols = np.empty(len(hashes) + 2 * len(sizes), np.uint64)
+        inner = np.ones(len(self.symbols), bool)
+        inner[self.first] = inner[last] = False
+        self.symbols[inner] = hashes
+        self.symbols[self.first], self.symbols[last] = START, END
+        self.place = np.arange(len(self.symbols)) - np.repeat(self.first, sizes + 2)
+        self.learned = np.repeat(learned, sizes + 2).astype(np.int64)
+
+    def runs(self, length: int) -> np.ndarray:
+        """A key for the ``length`` symbols up to each place.
+
+        Longer runs have 56 bits: they are many, and travel.
+        """
+        key = self.symbols.copy()
+        for back in range(1, length):
+            key[back:] = mixed(key[back:]) + self.symbols[:-back]
+        key = mixed(key)
+        return key if length == 1 else key >> np.uint64(8) << np.uint64(8)
+
+
+def study(texts: Texts, known: dict[int, np.ndarray], size: int, depth: int = DEPTH) -> tuple[list, np.ndarray, np.ndarray]:
+    """What the tree says of ``texts``, and what has to be asked before it can say more.
+
+    ``known`` has corpus totals for the distinct keys asked before: under
+    ``length`` how often runs occur in the texts learned from, and under
+    ``-length`` whether contexts stay.  ``size`` is the number of words
+    learned from, with one for each different word and one for all others.
+
+    Returns new questions (kind, sorted keys, own amounts), the count of each
+    symbol, and its probability after the longest context that stays.
     """
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], total: int, least_gain: float = LEAST_GAIN):
-        root = np.zeros(256)
-        keys, n = counts[0]
-        root[(keys >> np.uint64(56)).astype(int)] = n
-        self.root = (root + DISCOUNT) / (root.sum() + 256 * DISCOUNT)
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        gains = []
-        for order in range(1, len(counts)):
-            keys, n = counts[order]
-            context = keys << np.uint64(8)
-            known, size = counts[order - 1]
-            at = np.minimum(np.searchsorted(known, context), max(len(known) - 1, 0))
-            ok = known[at] == context if len(known) else np.zeros(len(keys), bool)
-            keys, n, context, parent_n = keys[ok], n[ok], context[ok], size[at[ok]] if len(known) else n[:0]
-            own = np.maximum(n - DISCOUNT, 0) / np.maximum(parent_n, n)
-            states, index = np.unique(context, return_inverse=True)
-            below = self.probability(keys)
-            unseen = np.maximum(1 - np.bincount(index, below, len(states)), 1e-9)
-            rest = np.maximum(1 - np.bincount(index, own, len(states)), 1e-9) / unseen
-            p = np.maximum(own, 1e-12)
-            gains.append(np.bincount(index, n * np.log(p / below), len(states)))
-            self.levels.append((keys, p, states, rest))
-        needed = np.zeros(0, np.uint64)
-        for order in range(len(self.levels), 0, -1):
-            keys, p, states, rest = self.levels[order - 1]
-            stay = (gains[order - 1] >= least_gain) | np.isin(states, needed)
-            needed = np.unique(cut(states[stay], order - 1)) if order > 1 else needed
-            mine = np.isin(keys << np.uint64(8), states[stay])
-            self.levels[order - 1] = keys[mine], p[mine], states[stay], rest[stay]
-
-    def probability(self, keys: np.ndarray) -> np.ndarray:
-        """P(symbol | longest state that is a suffix of what stands before it)."""
-        p = self.root[(keys >> np.uint64(56)).astype(int)]
-        live = np.arange(len(keys))
-        for order, (strings, own, states, rest) in enumerate(self.levels, 1):
-            if not len(states) or not len(live):
-                break
-            string = cut(keys[live], order + 1)
-            context = string << np.uint64(8)
-            at = np.minimum(np.searchsorted(states, context), len(states) - 1)
-            here = states[at] == context
-            live, string, at = live[here], string[here], at[here]
-            i = np.minimum(np.searchsorted(strings, string), len(strings) - 1)
-            p[live] = np.where(strings[i] == string, own[i], rest[at] * p[live])
-        return p
-
-    def log10(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        stream, first = symbol_stream(texts)
-        value = np.zeros(len(stream))
-        for start in range(0, len(stream), SLICE):
-            keys = grams(stream, start, min(len(stream), start + SLICE))
-            known, _ = distinct(keys)
-            p = np.log10(self.probability(known))
-            p[known >> np.uint64(56) == 0] = 0.0
-            value[start:start + len(keys)] = p[places(keys, known)]
-        return np.add.reduceat(value, first)
-
-
-def in_groups(column: pa.Array, size: int = SLICE) -> Iterator[list[list[bytes]]]:
-    """Words of the texts in groups of about ``size`` bytes."""
-    group, held = [], 0
-    for text in utf8(column):
-        group.append(text.translate(PLAIN).split())
-        held += len(text)
-        if held >= size:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
+    asked, counts, keys, learned = [], [], [], texts.learned
+    for length in range(1, depth + 2):
+        if length > 2 and len(counts) < length - 1:
+            break
+        where = texts.place >= length - 1
+        if length > 2:
+            # A run is as rare as its parts: one seen once is this one, and needs no question.
+            where[1:] &= (counts[-1][:-1] > 1) & (counts[-1][1:] > learned[1:])
+        keys.append(texts.runs(length))
+        own, index = np.unique(keys[-1][where], return_inverse=True)
+        if length in known:
+            counts.append(learned.copy())
+            counts[-1][where] = known[length][index]
+        else:
+            asked.append((length, own, np.bincount(index, learned[where], len(own)).astype(np.int64)))
+    if not counts:
+        return asked, learned, np.ones(len(learned))
+    p = (counts[0] + 1) / size
+    # The same for texts learned from, as if this very place had not been seen.
+    unseen = (counts[0] - learned + 1) / (size - learned)
+    best = p.copy()
+    for length in range(1, len(counts)):
+        at = np.flatnonzero((texts.place[1:] >= length) & (counts[length - 1][:-1] > 1)) + 1
+        own, index = np.unique(keys[length - 1][at - 1], return_inverse=True)
+        seen, after, mine = counts[length - 1][at - 1], counts[length][at], learned[at]
+        rest = seen ** VARIETY
+        p[at] = (after + rest * p[at]) / (seen + rest)
+        if -length in known:
+            stays = known[-length][index] > 0
+            best[at[stays]] = p[at[stays]]
+        rest = (seen - mine) ** VARIETY
+        longer = (after - mine + rest * unseen[at]) / (seen - mine + rest)
+        if -length not in known:
+            gain = np.rint(GRAIN * np.log(longer / unseen[at])) * mine
+            asked.append((-length, own, np.bincount(index, gain, len(own)).astype(np.int64)))
+        unseen[at] = longer
+    return asked, counts[0], best
 
 
 def held_out(doc_id: Column) -> Column:
@@ -174,165 +128,174 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HOLD_OUT[0] == HOLD_OUT[1], F.lit(False))
 
 
-def corpus_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of all words (``word``, ``n``) and of strings of 1 to DEPTH + 1 symbols.
+def text_blocks(docs: DataFrame, name: str) -> DataFrame:
+    """Neighbouring documents as rows of about ``BLOCK_WORDS`` words, saved as table ``name`` in buckets by ``block``.
 
-    Each task counts its own rows first.  Strings travel as sorted arrays,
-    one for each length and part of the key space: ``part``, ``length``,
-    ``keys`` and ``counts``.
+    ``different`` has the hashes of a block's words, and ``places`` the
+    number of each word among them.
     """
-    width = shuffle_width(docs.sparkSession)
-    names = ["word", "n", "part", "length", "keys", "counts"]
-    kinds = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-
-    def batch_of(**columns) -> pa.RecordBatch:
-        size = len(next(iter(columns.values())))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in zip(names, kinds)], names)
-
-    def words_out(words: Counter) -> Iterator[pa.RecordBatch]:
-        items = list(words.items())
-        for at in range(0, len(items), 50_000):
-            part = items[at:at + 50_000]
-            yield batch_of(word=[w.decode() for w, _ in part], n=[n for _, n in part])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
-        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for batch in batches:
-            for group in in_groups(batch.column("text")):
-                for text in group:
-                    words.update(text)
-                if len(words) > HELD_WORDS:
-                    yield from words_out(words)
-                    words.clear()
-                stream, _ = symbol_stream(group)
-                for start in range(0, len(stream), SLICE):
-                    found, n = distinct(grams(stream, start, min(len(stream), start + SLICE)))
-                    real = np.searchsorted(found, np.uint64(1) << np.uint64(56))
-                    held.append((found[real:], n[real:]))
-                    if sum(len(x) for x, _ in held[1:]) > SLICE:
-                        held = [merged(*map(np.concatenate, zip(*held)))]
-        yield from words_out(words)
-        keys, counts = merged(*map(np.concatenate, zip(*held)))
-        for length in range(1, DEPTH + 2):
-            own, n = merged(cut(keys, length), counts)
-            part = own % np.uint64(1_000_003) % np.uint64(width)
-            for p in np.unique(part):
-                mine = part == p
-                yield batch_of(part=[int(p)], length=[length], keys=[own[mine].tobytes()],
-                               counts=[n[mine].astype("<i8").tobytes()])
-
-    schema = "word string, n long, part int, length int, keys binary, counts binary"
-    found = stored(docs.select("text").mapInArrow(run, schema), "corpus-counts")
-    words = found.filter("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
-    return words, found.filter("word is null").select("part", "length", "keys", "counts")
-
-
-def frequent_strings(parts: DataFrame, least: int) -> DataFrame:
-    """Strings that occur at least ``least`` times, as arrays for each part and length."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, n = held.get(row["length"], (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-                held[row["length"]] = merged(np.r_[keys, np.frombuffer(row["keys"], "<u8")],
-                                             np.r_[n, np.frombuffer(row["counts"], "<i8")])
-        for length, (keys, n) in held.items():
-            often = n >= least
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([length], pa.int32()), pa.array([keys[often].tobytes()], pa.binary()),
-                 pa.array([n[often].tobytes()], pa.binary())], ["length", "keys", "counts"])
-
-    return (parts.repartition(shuffle_width(parts.sparkSession), "part")
-            .select("length", "keys", "counts").mapInArrow(run, "length int, keys binary, counts binary"))
-
+        task, done = TaskContext.get().partitionId() << 32, 0
+        rows: list[tuple] = []
+        held = 0
+
+        def block() -> pa.RecordBatch:
+            ids, learned, hashes = zip(*rows)
+            different, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            steps = np.diff(different, prepend=np.zeros(1, np.uint64))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([task + done]), pa.array([ids], pa.list_(pa.int64())), pa.array([learned], pa.list_(pa.bool_())),
+                 pa.array([list(map(len, hashes))], pa.list_(pa.int64())), pa.array([len(different)], pa.int64()),
+                 pa.array([squeezed(steps)], pa.binary()), pa.array([squeezed(places.astype("<u4"))], pa.binary())],
+                ["block", "doc_ids", "learned", "sizes", "n", "different", "places"])
 
-def fit_tree(parts: DataFrame, total: int, least_share: float = LEAST_SHARE) -> SuffixTree:
-    """The tree of all strings whose share of the corpus is at least ``least_share``.
+        for batch in batches:
+            for doc, learned, text in zip(batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(),
+                                          utf8(batch.column("text"))):
+                found = words(text)
+                rows.append((doc, learned, np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))))
+                held += len(found) + 2
+                if held >= BLOCK_WORDS:
+                    yield block()
+                    rows.clear()
+                    held, done = 0, done + 1
+        if rows:
+            yield block()
 
-    At most 1 / least_share strings of each length pass, so the tree has a
-    fixed greatest size, whatever the corpus.
+    spark = docs.sparkSession
+    schema = ("block long, doc_ids array<long>, learned array<boolean>, sizes array<long>, n long, "
+              "different binary, places binary")
+    (docs.select(F.col("doc_id").cast("long"), (~held_out(F.col("doc_id"))).alias("learned"), "text").mapInArrow(run, schema)
+     .write.option("path", work_dir(spark, "text-blocks")).option("compression", "zstd")
+     .bucketBy(shuffle_width(spark), "block").saveAsTable(name))
+    return spark.table(name)
+
+
+def with_answers(blocks: DataFrame, answers: DataFrame | None) -> DataFrame:
+    """Blocks beside all answers that they have so far, in one row each."""
+    if answers is None:
+        return blocks.withColumn("answers", F.lit(None).cast("array<struct<kind:int,part:int,n:int,totals:binary>>"))
+    own = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "n", "totals")).alias("answers"))
+    return blocks.join(own, "block", "left")
+
+
+def opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, Texts, dict[int, np.ndarray]]]:
+    """Rows of ``with_answers`` with their texts and the totals by kind, in order of the keys asked."""
+    for i in range(batch.num_rows):
+        row = batch.slice(i, 1).to_pylist()[0]
+        different = np.cumsum(unsqueezed(row["different"], row["n"], "<u8"), dtype=np.uint64)
+        sizes = np.array(row["sizes"], np.int64)
+        texts = Texts(different[unsqueezed(row["places"], int(sizes.sum()), "<u4")], sizes, np.array(row["learned"], bool))
+        known: dict[int, list] = {}
+        for a in sorted(row["answers"] or [], key=lambda a: (a["kind"], a["part"])):
+            known.setdefault(a["kind"], []).append(unsqueezed(a["totals"], a["n"], "<i8"))
+        yield row, texts, {kind: np.concatenate(parts) for kind, parts in known.items()}
+
+
+def totals(blocks: DataFrame, answers: DataFrame | None, size: int) -> DataFrame:
+    """Answers to the blocks' next questions, each from the task that has all amounts of its keys.
+
+    A block asks for a key once, however often it occurs, so the most
+    frequent run sends one number a block.
     """
-    least = max(LEAST_COUNT, math.ceil(least_share * total))
-    rows = frequent_strings(parts, least).collect()
-    counts = []
-    for length in range(1, DEPTH + 2):
-        mine = [r for r in rows if r["length"] == length]
-        keys = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(r["keys"], "<u8") for r in mine]])
-        n = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r["counts"], "<i8") for r in mine]])
-        order = np.argsort(keys)
-        counts.append((keys[order], n[order]))
-    return SuffixTree(counts, total)
-
-
-def symbols_in(parts: DataFrame) -> int:
-    """Number of symbols counted (strings of length one; at most 255 a row)."""
-    rows = parts.filter("length = 1").select("counts")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(int(np.frombuffer(x.as_py(), "<i8").sum()) for b in batches for x in b.column("counts"))
-        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], ["n"])
+    width = shuffle_width(blocks.sparkSession)
+    parts = 2 * width
 
-    return int(rows.mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts, known in opened(batch):
+                for kind, keys, amounts in study(texts, known, size)[0]:
+                    # Parts are ranges of keys, so a block's answers stand in the order of its questions.
+                    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                    cuts = np.searchsorted(part, np.arange(parts + 1))
+                    # Small numbers of either sign take few bytes.
+                    amounts = amounts << 1 ^ amounts >> 63
+                    out = [(p, row["block"], kind, b - a, squeezed(np.diff(keys[a:b], prepend=np.zeros(1, np.uint64))),
+                            squeezed(amounts[a:b])) for p, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if b > a]
+                    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+                    if out:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                                         ["part", "block", "kind", "n", "keys", "amounts"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (part, kind), group in groupby(rows, lambda r: (r["part"], r["kind"])):
+            askers, keys, amounts = [], [], []
+            for r in group:
+                askers.append((r["block"], r["n"]))
+                keys.append(np.cumsum(unsqueezed(r["keys"], r["n"], "<u8"), dtype=np.uint64))
+                amounts.append(unsqueezed(r["amounts"], r["n"], "<i8"))
+            own, index = np.unique(np.concatenate(keys), return_inverse=True)
+            signed = np.concatenate(amounts)
+            signed = signed >> 1 ^ -(signed & 1)
+            # Sums stay exact in doubles up to 2^53.
+            total = np.bincount(index, signed, len(own)).astype(np.int64)
+            if kind < 0:
+                total = (total >= LEAST_GAIN * GRAIN).astype(np.int64)
+            found, at = total[index], 0
+            different = int((total > 0).sum())
+            for block, n in askers:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([kind], pa.int32()), pa.array([part], pa.int32()), pa.array([n], pa.int32()),
+                     pa.array([squeezed(found[at:at + n])], pa.binary()), pa.array([different])],
+                    ["block", "kind", "part", "n", "totals", "different"])
+                at, different = at + n, 0
+
+    return (with_answers(blocks, answers).mapInArrow(ask, REQUEST).repartition(width, "part")
+            .sortWithinPartitions("part", "kind").mapInArrow(answer, ANSWER))
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
     """Scores of all rows of ``docs``, learned from those that are not held out.
 
-    ``score`` is the suffix tree's log10 probability of the text as lower-case
-    words between single spaces with an end.  ``base_score`` is that of its
-    words under add-one word frequencies.  ``n_tokens`` and ``n_known`` count
-    words and one end; ``train_tokens`` is the size of the training part.
+    ``score`` is the suffix tree's log10 probability of the text's words and
+    its end.  ``base_score`` is that under add-one word frequencies, which are
+    also the root of the tree.  ``n_tokens`` and ``n_known`` count words and
+    one end; ``train_tokens`` is the size of the training part.
+
+    A context stays in the tree if the words after it are likelier than after
+    its suffix, each judged without its own occurrence; what was seen once
+    never does.  The suffixes of a context that stays smooth it.  The least
+    gain is the same for every size of corpus.
 
-    Word counts stay a table.  The most frequent ``HEAD_WORDS`` words go to
-    every task; all other words of a text meet their counts in a join.
-    Null and empty texts have the end alone.  Rows with a null id count as
-    training rows.  Repeated rows each get their scores.
+    Words count by 64-bit hashes.  Null and empty texts have the end alone.
+    Rows with a null id count as training rows.  Repeated rows each get their
+    scores.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    training = docs.filter(~held_out(F.col("doc_id")))
-    words, parts = corpus_counts(training)
-    words = stored(words, "word-counts")
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    ends = training.count()
-    total, kinds = n_words + ends, distinct + (ends > 0)
-    head = {r["word"].encode(): math.log10(r["n"] + 1)
-            for r in words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()}
-    model = spark.sparkContext.broadcast((fit_tree(parts, symbols_in(parts)), head))
-    end_score = math.log10(ends + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, often = model.value
+    name = f"text_blocks_{uuid.uuid4().hex}"
+    blocks = text_blocks(docs, name)
+    train = F.filter(F.arrays_zip("learned", "sizes"), lambda d: d["learned"])
+    n_words, ends = blocks.select(F.aggregate(train, F.lit(0).cast("long"), lambda a, d: a + d["sizes"]).alias("words"),
+                                  F.size(train).alias("ends")).agg(F.sum("words"), F.sum("ends")).first()
+    total = (n_words or 0) + (ends or 0)
+    answers = stored(totals(blocks, None, 1), "run-totals")
+    # Starts are no words.
+    different = (answers.filter("kind = 1").agg(F.sum("different")).first()[0] or 0) - bool(ends)
+    size = total + different + 1
+    for _ in range(DEPTH):
+        answers = answers.unionByName(stored(totals(blocks, answers, size), "run-totals"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[list] = [[] for _ in range(5)]
-            for group in in_groups(batch.column("text")):
-                rows[0] += tree.log10(group).tolist()
-                for text in group:
-                    found = list(map(often.get, text))
-                    rare = [w.decode() for w, x in zip(text, found) if x is None] if None in found else []
-                    rows[1].append(len(text) + 1)
-                    rows[2].append(len(text) - len(rare))
-                    rows[3].append(sum(filter(None, found)))
-                    rows[4].append(rare)
-            kinds_ = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(x, k) for x, k in zip(rows, kinds_)]],
-                ["doc_id", "score", "n_tokens", "often", "often_score", "rare"])
-
-    schema = "doc_id long, score double, n_tokens long, often long, often_score double, rare array<string>"
-    # Stored, so that the row numbers stay the same for both readers.
-    scored = stored(docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score")))
-    zero = F.lit(0)
-    own = F.col("often_score") + F.coalesce("rare_score", zero) + end_score
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("often") + F.coalesce("rare_known", zero) + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (own - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"), "score")
+            for row, texts, known in opened(batch):
+                _, counts, p = study(texts, known, size)
+                word = texts.place > 0
+
+                def summed(values: np.ndarray) -> np.ndarray:
+                    return np.add.reduceat(np.where(word, values, 0), texts.first)
+
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array([not x for x in row["learned"]]),
+                     pa.array(np.array(row["sizes"], np.int64) + 1), pa.array(summed((counts > 0).astype(np.int64))),
+                     pa.array(summed(np.log10((counts + 1) / size))), pa.array(summed(np.log10(p)))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    found = stored(with_answers(blocks, answers).mapInArrow(score, SCORES), "text-scores")
+    # Takes the name out of the catalog; the files stay in the checkpoint folder.
+    spark.sql(f"DROP TABLE {name}")
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                        "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

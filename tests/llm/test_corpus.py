@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import os
 import random
 import zipfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -153,22 +155,71 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.top_inner_products(neighbours.whole_vectors(table.limit(0)), F.lit(True)).count() == 0
 
 
-def test_language_model(spark, none):
-    tree = language_model.SuffixTree([language_model.merged(language_model.cut(k, n), np.ones(len(k), np.int64)) for k in [
-        language_model.grams(*(lambda s: (s, language_model.DEPTH, len(s)))(language_model.symbol_stream([[b"abab", b"abba"]] * 40)[0]))]
-        for n in range(1, language_model.DEPTH + 2)], 400)
-    # After any context, all next symbols together have probability one.
-    for before in (b"abab", b"\0\0\0\0a", b"zzzz", b"b ab"):
-        keys = np.concatenate([language_model.grams(b"\0" * 8 + before + bytes([c]), 8 + len(before), 9 + len(before))
-                               for c in range(256)])
-        assert tree.probability(keys).sum() == pytest.approx(1, abs=0.02)
-    rows = [(i, prose(200, i % 50 + 100), 1) for i in range(300)] + [(900, None, 1), (901, "", 1), (None, "a b", 1)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, score int")
-    found = language_model.text_scores(table).collect()
-    assert len(found) == len(rows) and all(r.score < 0 and r.n_known <= r.n_tokens for r in found)
-    unseen = [r for r in found if r.held_out]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+def test_short_vectors_end_in_zeros(spark):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [1.0]), (2, [0.0, 1.0]), (3, []), (4, [0.0, 0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.top_inner_products(neighbours.whole_vectors(table, 1), F.col("vec_id") == 0)
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(4, 3), (2, 2), (1, 1), (3, 0)]
+
+
+def plain_scores(rows: list[tuple]) -> dict:
+    """Scores by dictionaries of word runs: (n_tokens, n_known, train_tokens, base_score, score) of each id."""
+    texts = {i: ["<s>", *(w.decode() for w in (t or "").encode().lower().split()), "</s>"] for i, t in rows}
+    train = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    seen = Counter(tuple(t[i:i + n]) for t in train for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(len(t) - 1 for t in train)
+    size = total + len({w for t in train for w in t[1:]}) + 1
+
+    def chain(t: list[str], i: int, out: int) -> list[float]:
+        """Probabilities of word ``i`` after 0, 1 and 2 words; ``out`` is 1 to leave this place out."""
+        p = [(seen[t[i],] - out + 1) / (size - out)]
+        for n in (1, 2):
+            context = tuple(t[max(0, i - n):i])
+            if len(context) < n or seen[context] < 2:
+                break
+            many = seen[context] - out
+            rest = many ** language_model.VARIETY
+            p.append((seen[*context, t[i]] - out + rest * p[-1]) / (many + rest))
+        return p
+
+    gain: Counter = Counter()
+    for t in train:
+        for i in range(1, len(t)):
+            p = chain(t, i, 1)
+            for n in range(1, len(p)):
+                gain[tuple(t[i - n:i])] += round(language_model.GRAIN * math.log(p[n] / p[n - 1]))
+    least = language_model.GRAIN * language_model.LEAST_GAIN
+    result = {}
+    for key, t in texts.items():
+        score = 0.0
+        for i in range(1, len(t)):
+            p = chain(t, i, 0)
+            score += math.log10(p[max([0, *(n for n in range(1, len(p)) if gain[tuple(t[i - n:i])] >= least)])])
+        base = sum(math.log10((seen[w,] + 1) / size) for w in t[1:])
+        result[key] = len(t) - 1, sum(seen[w,] > 0 for w in t[1:]), total, base, score
+    return result
+
+
+def test_language_model_equals_plain_counts(spark, none):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choice(WORDS[:40]) + rng.choice(["", " of the", " Of"]) for _ in range(rng.randint(0, 60))))
+            for i in range(150)]
+    # Copies, odd texts, and words that differ in a control character only.
+    rows += [(200 + i, prose(60, i // 2)) for i in range(40)] + [(900, None), (901, ""), (902, "a\0b a\1b a\0b")]
+    table = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, score int").repartition(3)
+    found = {r.doc_id: r for r in language_model.text_scores(table).collect()}
+    expected = plain_scores(rows)
+    assert found.keys() == expected.keys()
+    for key, (n, known, total, base, score) in expected.items():
+        r = found[key]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (n, known, total)
+        assert r.held_out == (zlib.crc32(str(key).encode()) % 7 == 2)
+        assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(score))
+    assert sum(r.score for r in found.values() if r.held_out) > sum(r.base_score for r in found.values() if r.held_out)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("text_blocks")]
     assert language_model.text_scores(none).count() == 0
+    repeated = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
+    assert len({r.score for r in language_model.text_scores(repeated).collect()}) == 1
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -303,3 +354,23 @@ def test_licenses(spark, docs, none):
     hit, = licenses.notices_in(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().hits
     assert (hit.label, hit.fuzzy, hit.word, hit.edits) == ("mit", True, 2, 2)
     assert licenses.notices_in(none).count() == 0
+
+
+def test_license_columns_equal_a_plain_scan(spark, tmp_path):
+    rng = random.Random(11)
+    parts = ["cc", "by", "CC-BY", "general", "public", "license", "all rights", "reserved", "é", "x1", "\n"]
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(rng.randint(0, 80)))) for i in range(200)]
+    # Long texts must not take time by the square of their length.
+    rows += [(900, None), (901, ""), (902, "cc by " * 300_000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    for key, text in rows:
+        words = regex.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        hits = [(i, label) for phrase, label in licenses.PHRASES.items() for p in [phrase.split()]
+                for i in range(len(words)) if words[i:i + len(p)] == p]
+        places = [i for i, _ in hits]
+        r = found[key]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (
+            len(words), len(hits), min(places, default=None), max(places, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in hits}))
+        assert set(r.base_labels.split(",")) - {""} <= set(r.labels.split(",")) and 0 <= r.score <= 1
