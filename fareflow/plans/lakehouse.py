@@ -232,7 +232,7 @@ def train_gold(spark: SparkSession, paths: LayerPaths, experiment: str = EXPERIM
 
 def run_lakehouse(spark: SparkSession, batch: DataFrame, layer_root: str,
                   partitions: int | None = None) -> DataFrame:
-    """Build all three layers from a landed batch, train, and report sizes and metrics."""
+    """Build all three layers from a landed batch, train, profile gold, and report sizes and metrics."""
     paths = LayerPaths(layer_root)
     bronze = build_bronze(batch, paths, partitions)
     silver = build_silver(spark, paths, partitions)
@@ -241,6 +241,7 @@ def run_lakehouse(spark: SparkSession, batch: DataFrame, layer_root: str,
                 .where(F.col("reason").isNotNull()).select("_c0", "source_file", "reason"))
     write_layer(rejected, paths.quarantine)
     metrics = train_gold(spark, paths).first()
+    record_gold_profile(spark, paths)
     sizes = (bronze.select(F.count(F.lit(1)).alias("b"))
              .first()["b"], silver.count(), gold.count())
     return spark.createDataFrame(
@@ -253,9 +254,7 @@ def run_lakehouse(spark: SparkSession, batch: DataFrame, layer_root: str,
 def run_lakehouse_csv(spark: SparkSession, csv_path: str, layer_root: str,
                       partitions: int | None = None) -> DataFrame:
     """The deployed entry point: land a headered CSV read as text, build, train and profile the gold layer."""
-    report = run_lakehouse(spark, read_csv_text(spark, csv_path), layer_root, partitions)
-    record_gold_profile(spark, LayerPaths(layer_root))
-    return report
+    return run_lakehouse(spark, read_csv_text(spark, csv_path), layer_root, partitions)
 
 
 PROFILED_GOLD = ("price", *GOLD_INDEXED, *[c + "_scaled" for c in FARES.numeric], "label")
@@ -265,7 +264,8 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows, nulls, distinct values, range, mean and sample deviation of number columns.
 
     Columns are aggregated in long form, so each value crosses the shuffle at
-    most once for each task, however many columns there are.
+    most once for each task, however many columns there are.  A table without
+    rows still has a line for each column.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
     long = df.select(F.explode(pairs).alias("p")).select("p.*")
@@ -275,7 +275,9 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), (F.count(F.lit(1)) - F.count("v")).alias("nulls"),
         F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.avg("v").alias("mean_value"),
         F.stddev_samp("v").alias("sd_value"))
-    return stats.join(distinct, "column_name").select(
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    found = F.broadcast(names).join(stats.join(distinct, "column_name"), "column_name", "left")
+    return found.fillna(0, ["rows", "nulls", "distinct_values"]).select(
         "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value", "mean_value", "sd_value")
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fareflow.functions.hashing import is_train
 from fareflow.plans import data_quality as Q
 from fareflow.plans import lakehouse as L
 from fareflow.plans.fares import fares, model_rows
 from fareflow.plans.price_model import stored_prediction
+from fareflow.sources.layers import read_layer
 from fareflow.spec import FARES
 from tests.conftest import assert_same, duck
 
@@ -84,3 +86,25 @@ def test_stored_model_prices_landed_fares(spark, sf0001, tmp_path):
     fresh = spark.newSession()
     alone = stored_prediction(fresh.createDataFrame(landed.limit(1).collect(), landed.schema), path).first()
     assert np.isclose(alone.prediction, exp, rtol=1e-6, atol=1e-4).any()
+
+
+def test_profile_of_a_table_without_rows(spark):
+    empty = spark.createDataFrame([], "price int, label int")
+    got = {tuple(r) for r in L.numeric_profile(empty, ["price", "label"]).collect()}
+    assert got == {(c, 0, 0, 0, None, None, None, None) for c in ("price", "label")}
+
+
+def test_lakehouse_run_keeps_a_profile_and_reports_plain_errors(spark, sf0001, tmp_path):
+    root = str(tmp_path / "lake")
+    report, = L.lakehouse_job(spark, sf0001, root).collect()
+    paths = L.LayerPaths(root)
+    kept = spark.read.parquet(paths.profiles)
+    assert kept.count() == len(L.PROFILED_GOLD) and kept.select("run").distinct().count() == 1
+    gold = read_layer(spark, paths.gold).withColumn("train", is_train("row_id", FARES.train_fraction, FARES.seed)).toPandas()
+    train, test = gold[gold["train"]], gold[~gold["train"]]
+    x, y = train[list(L.GOLD_FEATURES)].to_numpy(float), train["price"].to_numpy(float)
+    beta = np.linalg.pinv(x - x.mean(0), rcond=1e-10) @ (y - y.mean())
+    predicted = y.mean() + (test[list(L.GOLD_FEATURES)].to_numpy(float) - x.mean(0)) @ beta
+    assert (report["gold_rows"], report["n_train"], report["n_test"]) == (len(gold), len(train), len(test))
+    assert report["mse"] == pytest.approx(np.mean((test["price"] - predicted) ** 2), rel=1e-6)
+    assert report["mae"] == pytest.approx(np.mean(np.abs(test["label"] - predicted)), rel=1e-6)
