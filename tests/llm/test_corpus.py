@@ -300,6 +300,64 @@ def test_every_copy_of_a_passage_goes(spark):
     assert [r.text.split() for r in passages.drop_repeated_passages(table).filter("doc_id = 2").collect()] == [own.split()]
 
 
+def test_compact_windows_hold_every_run():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 40, 300).astype(np.uint64)
+    nodes = list(zip(*passages.compact_windows(values, 6)))
+    for start in range(len(values)):
+        for end in range(start + 5, min(len(values), start + 40)):
+            low = values[start:end + 1].min()
+            if low:
+                assert any(f <= start and end <= e and values[p] == low for p, f, e in nodes)
+
+
+def test_a_chain_of_near_copies(spark):
+    """C is like B and B like A, but C is not like A, so B has to be found as its source."""
+    texts, sources = {}, {}
+    for chain in range(60):
+        words = prose(100, 7000 + chain).split()
+        for step in range(3):
+            if step:
+                for at in (10, 50, 90):
+                    words[at - step * 5] = f"made{chain}x{step}x{at}"
+            texts[chain * 3 + step] = " ".join([prose(80, 8000 + chain * 3 + step), *words, prose(30, 9000 + chain * 3 + step)])
+    hashed = {i: hashed_words(t) for i, t in texts.items()}
+    for chain in range(60):
+        for step in (1, 2):
+            i = chain * 3 + step
+            sources[i] = [p for s in range(step) for p in passages.matching_passages(hashed[i], hashed[i - step + s], 46, 0.8)]
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {}
+    for row in passages.repeated_passages(table).collect():
+        found.setdefault(row.doc_id, set()).update(range(row.first_word, row.last_word + 1))
+    whole = [i for i, places in sources.items() if places
+             and set().union(*(range(p[0], p[1] + 5) for p in places)) <= found.get(i, set())]
+    assert len(whole) >= 0.95 * sum(map(bool, sources.values())) > 100
+
+
+def test_passages_against_all_pairs(spark):
+    """Every exact run of 50 words that an earlier document has, in texts of shared and own parts."""
+    rng = random.Random(8)
+    shared = [prose(rng.randint(50, 130), 300 + i) for i in range(12)]
+    lines = [prose(12, 330 + i) for i in range(4)]
+    texts = []
+    for i in range(90):
+        parts = [prose(rng.randint(5, 90), 400 + 10 * i + k) for k in range(3)] + rng.sample(shared, rng.randint(0, 2)) + rng.sample(lines, 2)
+        rng.shuffle(parts)
+        texts.append(" ".join(parts))
+    found = {}
+    for row in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault(row.doc_id, set()).update(range(row.first_word, row.last_word + 1))
+    earlier, wanted, got = set(), 0, 0
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        runs = [tuple(words[at:at + 50]) for at in range(len(words) - 49)]
+        again = {at + k for at, run in enumerate(runs) if run in earlier for k in range(50)}
+        wanted, got = wanted + len(again), got + len(again & found.get(i, set()))
+        earlier.update(runs)
+    assert got >= 0.98 * wanted > 3000
+
+
 def test_byte_pairs_equal_the_library(docs, none):
     import tiktoken
 
