@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.store import shuffle_width, stored
 from fareflow.llm.vectors import matrix, packed, products, unpacked
+from fareflow.session import default_parallelism
 
 POSITIVES = 5
 NEGATIVES = 3
@@ -142,17 +143,26 @@ def walk(anchors: dict[str, np.ndarray], rows: dict[str, np.ndarray], same: bool
     return tuple(pool)
 
 
+def slot_count(spark: SparkSession) -> int:
+    """Slots for candidate blocks: enough for all cores, however many rows there are, as each gets all anchors."""
+    return min(shuffle_width(spark), 4 * default_parallelism(spark))
+
+
 def best_in_ranges(clusters: DataFrame, lists: DataFrame, width: int, ranges: int, same: bool, top: int) -> DataFrame:
     """``anchor_id``, ``range``, ``vec_id`` and ``score``: the ``top`` best rows of each anchor and range.
 
     Clusters (a small share of all rows) go to every slot of candidate blocks,
     and each pair of blocks is walked on its own.  A block leaves ``top`` rows
-    for an anchor's range, whatever it holds.
+    for an anchor's range, whatever it holds.  The copies for the slots are
+    many times what Spark takes the clusters' size for, so they are shuffled:
+    broadcast, all of them would stand in the driver's memory.
     """
-    slots = shuffle_width(lists.sparkSession)
+    spark = lists.sparkSession
+    parts = shuffle_width(spark)
     own = [F.col(c).alias(f"a_{c}") for c in ("n", "ids", "labels", "v", "low", "high")]
-    pairs = (lists.select("slot", "n", "ids", "labels", "v")
-             .join(clusters.select(F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"), *own), "slot"))
+    copies = clusters.select(F.explode(F.sequence(F.lit(0), F.lit(slot_count(spark) - 1))).alias("slot"), *own)
+    pairs = (lists.select("slot", "n", "ids", "labels", "v").repartition(parts, "slot")
+             .join(copies.repartition(parts, "slot").hint("merge"), "slot"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +215,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), v.alias("v"),
                           is_anchor.alias("anchor"))
     none = F.array().cast("array<long>")
-    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_width(spark))).cast("int")
+    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(slot_count(spark))).cast("int")
     lists = stored(blocks(rows.withColumns({"low": none, "high": none}), width, 0, LIST_ROWS)
                    .select("n", "ids", "labels", "v", slot.alias("slot")), "candidate-lists")
 

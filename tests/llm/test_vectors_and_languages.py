@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.llm import centroids, hard_negatives, languages, vectors
+from fareflow.llm.store import stored
 
 VECTORS = "vec_id long, embedding array<float>, label int, v string, cluster string"
 
@@ -98,6 +99,16 @@ def test_hard_negatives_equal_a_full_search(spark, monkeypatch, step):
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_anchor_clusters_stay_off_the_driver(spark):
+    """Each slot gets all clusters, so a broadcast would hold many times the anchors."""
+    none, whole_range = F.array().cast("array<long>"), F.array(F.lit(0).cast("long"))
+    rows = spark.range(40).select(F.col("id").alias("vec_id"), (F.col("id") % 2).alias("label"), F.array("id").alias("v"))
+    lists = hard_negatives.blocks(rows.withColumns({"low": none, "high": none}), 1, 0, 8).withColumn("slot", F.lit(0))
+    clusters = hard_negatives.blocks(rows.limit(4).withColumns({"low": whole_range, "high": whole_range}), 1, 1, 4)
+    found = hard_negatives.best_in_ranges(stored(clusters, "clusters"), stored(lists, "lists"), 1, 1, True, 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lists_are_left_early():
     """Most of a list of mixed directions is never scored."""
     rng = np.random.default_rng(3)
