@@ -8,6 +8,7 @@ fitted on log prices, as fares differ by factors rather than by amounts.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from fareflow.functions.hashing import is_train
 from fareflow.operators.encoding import long_values, lookup_codes, table_sizes
 from fareflow.plans.fares import fares, model_rows
-from fareflow.session import work_dir
+from fareflow.session import default_parallelism, work_dir
 from fareflow.spec import FARES
 
 TREES = 20
 DEPTH = 10
+# Most training rows in a partition, about 250 bytes each while trees grow.
+ROWS_PER_TASK = 500_000
 # A category's own mean counts in full only with many more rows than this.
 RARE = 20
 # Stands for a missing category, which may well say something about the price.
@@ -86,9 +89,13 @@ def fit_price_forest(rows: DataFrame, path: str, trees: int = TREES, depth: int
     """Fit on ``rows``, store the model under ``path`` and return the stored one.
 
     Spark grows all trees together, one level in each pass, from histograms
-    that partitions send instead of rows.
+    that partitions send instead of rows.  Each pass reads whole partitions
+    again, so more rows make more of them, not larger ones.
     """
     spark = rows.sparkSession
+    parts = math.ceil(rows.count() / ROWS_PER_TASK)
+    if parts > default_parallelism(spark):
+        rows = rows.repartition(parts)
     means = category_means(rows)
     means.write.mode("overwrite").parquet(f"{path}/means")
     means = spark.read.parquet(f"{path}/means")

@@ -108,3 +108,15 @@ def test_large_ids_stay_on_the_fast_path():
     for i in (50, 200, 399):
         x = np.column_stack([np.ones(i + 1), z[:i + 1, :3] / z[:i + 1, :3].max(axis=0)])
         assert fast[i - 50] == pytest.approx(x[i] @ np.linalg.lstsq(x, z[:i + 1, 3], rcond=None)[0], rel=1e-8)
+
+
+def test_more_training_rows_make_more_partitions(spark, tmp_path, monkeypatch):
+    parts, plain = [], forest_model.with_features
+    monkeypatch.setattr(forest_model, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(forest_model, "with_features",
+                        lambda df, means: parts.append(df.rdd.getNumPartitions()) or plain(df, means))
+    rows = spark.range(400).coalesce(1).select(
+        *[F.concat(F.lit("c"), F.col("id") % 3).alias(c) for c in FARES.categorical],
+        *[(F.col("id") % 7).cast("double").alias(c) for c in FARES.numeric], F.col("id").cast("int").alias(FARES.target))
+    forest_model.fit_price_forest(rows, str(tmp_path), trees=1, depth=2)
+    assert parts == [10]
