@@ -43,8 +43,8 @@ def parse_object(payload, keys: Sequence[str]) -> Column:
     end = F.concat(F.lit(',{"\\u0001end":"'), mark, F.lit('"}]'))
     found = F.from_json(F.concat(F.lit("["), p, end), T.ArrayType(text_schema([*keys, END_KEY])),
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    whole = (F.size(found) == 2) & (found[1].getField(END_KEY) == mark)
-    return F.when(whole, found[0])
+    # A plain expression would parse the payload again for each place that names ``found``.
+    return F.transform(F.array(found), lambda f: F.when((F.size(f) == 2) & (f[1].getField(END_KEY) == mark), f[0]))[0]
 
 
 def is_object(parsed: Column) -> Column:
@@ -70,6 +70,7 @@ def json_double(text: Column) -> Column:
 
 def json_integral(text: Column, kind: str = "int") -> Column:
     """A JSON number that is integral, possibly written as ``31.0``."""
-    exact = text.try_cast(kind)
+    # A text with a point never casts exactly, and each failed cast is slow.
+    exact = F.when(~text.contains("."), text.try_cast(kind))
     v = json_double(text)
     return F.coalesce(exact, F.when(v == F.floor(v), v.try_cast(kind)))

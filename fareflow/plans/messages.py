@@ -50,13 +50,21 @@ def decode_messages(raw: DataFrame) -> DataFrame:
 
     A missing key, JSON null or NaN gives null; extra keys are ignored.
     """
-    parsed = with_parsed(raw)
+    return well_formed(with_parsed(raw))
+
+
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """Typed fare rows of the messages in ``parsed`` (see ``with_parsed``) that are JSON objects."""
     return parsed.where(is_object(F.col("__msg"))).select(*MESSAGE_COLUMNS, *decode_fields())
 
 
 def quarantine_messages(raw: DataFrame) -> DataFrame:
     """Messages whose payload is not a JSON object, unchanged."""
-    parsed = with_parsed(raw)
+    return malformed(with_parsed(raw))
+
+
+def malformed(parsed: DataFrame) -> DataFrame:
+    """The other messages in ``parsed``, unchanged."""
     return parsed.where(~is_object(F.col("__msg")) | F.col("__msg").isNull()).select(
         "msg_offset", "producer_key", "payload")
 

@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.plans.messages import raw_messages
 from fareflow.session import work_dir
+from fareflow.sources.tables import read_table
 from fareflow.sources.topics import fare_messages
 from fareflow.streaming.fare_stream import FareStreamTables
 from fareflow.streaming.monitors import run_monitor
@@ -23,8 +23,8 @@ from fareflow.streaming.offset_ranges import OFFSETS_PER_BATCH, run_topic
 
 def _scored(spark: SparkSession, root: str, out_root: str | None, scorer: str = "in_sample") -> FareStreamTables:
     """The raw message table, one file or a folder of them, scored as a stream."""
-    return run_topic(spark, lambda: raw_messages(spark, root), out_root or work_dir(spark, "fare_stream"),
-                     scorers=(scorer,))
+    return run_topic(spark, lambda: read_table(spark, root, "raw_messages", spread=False),
+                     out_root or work_dir(spark, "fare_stream"), scorers=(scorer,))
 
 
 def stream_score_messages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

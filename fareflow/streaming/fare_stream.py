@@ -33,8 +33,9 @@ from pyspark.sql import types as T
 
 from fareflow.operators.encoding import apply_codes, long_values, table_sizes
 from fareflow.operators.ordering import positions
-from fareflow.plans.messages import decode_messages, envelope_json, quarantine_messages
+from fareflow.plans.messages import envelope_json, malformed, well_formed, with_parsed
 from fareflow.plans.scoring import fanout, score_by_airline, score_encoded
+from fareflow.session import default_parallelism
 from fareflow.spec import FARES
 
 RAW_SCHEMA = T.StructType([
@@ -151,10 +152,12 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
     ``seed_state`` (a warm-start state) is the in-sample model's history
     before the first batch; without it the first message starts the history.
     """
-    raw = raw.persist()
+    # Consecutive messages stand in one or two files, which would be parsed in as many tasks.  Kept once
+    # parsed, no message is parsed again for each later step and field.
+    parsed = with_parsed(raw.repartition(default_parallelism(spark), "msg_offset")).persist()
     try:
-        quarantine_messages(raw).write.mode("overwrite").parquet(tables.batch_path("quarantine", batch_id))
-        decoded = decode_messages(raw).persist()
+        malformed(parsed).write.mode("overwrite").parquet(tables.batch_path("quarantine", batch_id))
+        decoded = well_formed(parsed).persist()
         existing = read_dictionary(spark, tables, before=batch_id)
         fresh = new_dictionary_entries(decoded, existing)
         fresh.write.mode("overwrite").parquet(tables.batch_path("dictionary", batch_id))
@@ -192,7 +195,7 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
             final.write.mode("overwrite").parquet(tables.batch_path("airline_state", batch_id))
         decoded.unpersist()
     finally:
-        raw.unpersist()
+        parsed.unpersist()
 
 
 def start_fare_stream(spark: SparkSession, source: DataFrame, out_root: str,

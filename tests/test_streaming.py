@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from fareflow.plans import scoring as S
+from fareflow.streaming import fare_stream
 from fareflow.streaming.fare_stream import raw_topic_stream, run_to_end
 
 
@@ -195,3 +196,16 @@ def test_dictionary_snapshots_keep_codes(spark, sf0001, tmp_path, monkeypatch):
     exp = S.first_seen_table_for(spark, sf0001).toPandas()
     m = dic.merge(exp, on=["column_name", "value"], suffixes=("_s", "_b"))
     assert len(m) == len(exp) == len(dic) and (m.code_s == m.code_b).all()
+
+
+def test_a_batch_from_one_file_is_parsed_by_all_cores(spark, tmp_path, monkeypatch):
+    parts, plain = [], fare_stream.with_parsed
+    monkeypatch.setattr(fare_stream, "with_parsed", lambda df: parts.append(df.rdd.getNumPartitions()) or plain(df))
+    # Messages made up for this test; one of them is cut off.
+    raw = spark.createDataFrame([(0, "p", None, '{"price": 5.0}'), (1, "p", None, '{"price": ')],
+                                fare_stream.RAW_SCHEMA).coalesce(1)
+    tables = fare_stream.FareStreamTables(str(tmp_path))
+    fare_stream.process_batch(spark, tables, raw, 0)
+    assert parts == [spark.sparkContext.defaultParallelism]
+    assert [r.price for r in tables.read(spark, "encoded").collect()] == [5]
+    assert [r.msg_offset for r in tables.read(spark, "quarantine").collect()] == [1]
