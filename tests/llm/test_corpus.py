@@ -8,6 +8,7 @@ import io
 import math
 import os
 import random
+import tracemalloc
 import zipfile
 import zlib
 from collections import Counter
@@ -311,6 +312,20 @@ def test_compact_windows_hold_every_run():
                 assert any(f <= start and end <= e and values[p] == low for p, f, e in nodes)
 
 
+def test_linking_frequent_values_takes_little_memory():
+    """Values that many documents share give several links a window; these don't hold copies of the windows."""
+    rng = np.random.default_rng(4)
+    windows = np.zeros(100_000, passages.WINDOW)
+    windows["value"], windows["doc"] = rng.integers(1, 300, len(windows)), rng.permutation(len(windows))
+    windows["near"], windows["whole"] = rng.integers(0, 256, (2, len(windows)))
+    windows["last"] = 60
+    tracemalloc.start()
+    links, _ = passages.linked(windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) > 2 * len(windows) and peak < 12 * windows.nbytes
+
+
 def test_a_chain_of_near_copies(spark):
     """C is like B and B like A, but C is not like A, so B has to be found as its source."""
     texts, sources = {}, {}
