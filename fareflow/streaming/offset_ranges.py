@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from fareflow.streaming.fare_stream import FareStreamTables, process_batch
 
 RANGES = "number bigint, first bigint, past bigint"
-OFFSETS_PER_BATCH = 1_000_000
+# Each batch runs some 45 Spark jobs, however small it is, so large ones score a long topic in half the time.
+OFFSETS_PER_BATCH = 4_000_000
 # Number of the plan's first line, which only says where the topic starts.
 START = -1
 

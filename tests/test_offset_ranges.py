@@ -104,3 +104,11 @@ def test_only_one_whole_object_passes(spark):
     found = df.where(is_object(parse_object("payload", ["airline"]))).select("msg_offset").collect()
     assert sorted(r[0] for r in found) == list(range(len(good)))
     assert decode_messages(df).count() == len(good) and quarantine_messages(df).count() == len(bad)
+
+
+def test_a_long_topic_takes_few_batches(spark, tmp_path):
+    """Every batch has a fixed cost, so three million messages in a row are one."""
+    messages = spark.range(0, 3_000_000, 250_000).withColumnRenamed("id", "msg_offset")
+    offset_ranges.plan_ranges(messages, str(tmp_path / "plan"))
+    planned = spark.read.parquet(str(tmp_path / "plan")).where("number >= 0").collect()
+    assert [(r["first"], r["past"]) for r in planned] == [(0, 2_750_001)]
