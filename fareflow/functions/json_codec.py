@@ -65,12 +65,16 @@ def json_text(text: Column) -> Column:
 def json_double(text: Column) -> Column:
     """A JSON number (as text) to DOUBLE; NaN, infinities and non-numbers null."""
     v = text.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    # NaN counts as larger than infinity.
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def json_integral(text: Column, kind: str = "int") -> Column:
     """A JSON number that is integral, possibly written as ``31.0``."""
-    # A text with a point never casts exactly, and each failed cast is slow.
-    exact = F.when(~text.contains("."), text.try_cast(kind))
-    v = json_double(text)
-    return F.coalesce(exact, F.when(v == F.floor(v), v.try_cast(kind)))
+    # Every mention of ``v`` is code of its own, and too much of it in one row function is never compiled.
+    v = text.try_cast("double")
+    whole = F.when(v == F.floor(v), v.try_cast(kind))
+    if kind == "int":
+        return whole
+    # Doubles don't hold every long.  A text with a point never casts exactly, and each failed cast is slow.
+    return F.coalesce(F.when(~text.contains("."), text.try_cast(kind)), whole)

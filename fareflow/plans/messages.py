@@ -63,6 +63,17 @@ def quarantine_messages(raw: DataFrame) -> DataFrame:
     return malformed(with_parsed(raw))
 
 
+def sorted_out(parsed: DataFrame) -> DataFrame:
+    """All messages in ``parsed`` as typed fare rows, with ``well_formed``: whether each is a JSON object.
+
+    ``payload`` stays only where it is none, so a batch that is kept takes far
+    less room than with its payloads and their parsed texts.
+    """
+    good = is_object(F.col("__msg"))
+    return parsed.select(*MESSAGE_COLUMNS, *decode_fields(), good.alias("well_formed"),
+                         F.when(~good, F.col("payload")).alias("payload"))
+
+
 def malformed(parsed: DataFrame) -> DataFrame:
     """The other messages in ``parsed``, unchanged."""
     return parsed.where(~is_object(F.col("__msg")) | F.col("__msg").isNull()).select(

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from fareflow.operators.encoding import apply_codes, long_values, table_sizes
 from fareflow.operators.ordering import positions
-from fareflow.plans.messages import envelope_json, malformed, well_formed, with_parsed
+from fareflow.plans.messages import envelope_json, sorted_out, with_parsed
 from fareflow.plans.scoring import fanout, score_by_airline, score_encoded
 from fareflow.session import default_parallelism
 from fareflow.spec import FARES
@@ -153,11 +153,12 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
     before the first batch; without it the first message starts the history.
     """
     # Consecutive messages stand in one or two files, which would be parsed in as many tasks.  Kept once
-    # parsed, no message is parsed again for each later step and field.
-    parsed = with_parsed(raw.repartition(default_parallelism(spark), "msg_offset")).persist()
+    # decoded, no message is parsed again for each later step and field.
+    messages = sorted_out(with_parsed(raw.repartition(default_parallelism(spark), "msg_offset"))).persist()
     try:
-        malformed(parsed).write.mode("overwrite").parquet(tables.batch_path("quarantine", batch_id))
-        decoded = well_formed(parsed).persist()
+        (messages.where(~F.col("well_formed")).select("msg_offset", "producer_key", "payload")
+         .write.mode("overwrite").parquet(tables.batch_path("quarantine", batch_id)))
+        decoded = messages.where("well_formed").drop("well_formed", "payload")
         existing = read_dictionary(spark, tables, before=batch_id)
         fresh = new_dictionary_entries(decoded, existing)
         fresh.write.mode("overwrite").parquet(tables.batch_path("dictionary", batch_id))
@@ -178,9 +179,9 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
             results, final = score_encoded(encoded, initial_state=prior)
             results.write.mode("overwrite").parquet(tables.batch_path("model_results_rows", batch_id))
             results = spark.read.parquet(tables.batch_path("model_results_rows", batch_id))
-            messages = fanout(results)
+            published = fanout(results)
             for topic in ("model_results", "metrics"):
-                (messages.where(F.col("topic") == topic).drop("topic")
+                (published.where(F.col("topic") == topic).drop("topic")
                  .write.mode("overwrite").parquet(tables.batch_path(topic, batch_id)))
             final.write.mode("overwrite").parquet(tables.batch_path("model_state", batch_id))
         if "out_of_sample" in scorers:
@@ -193,9 +194,8 @@ def process_batch(spark: SparkSession, tables: FareStreamTables, raw: DataFrame,
             results, final = score_by_airline(encoded, initial_state=prior)
             results.write.mode("overwrite").parquet(tables.batch_path("airline_results", batch_id))
             final.write.mode("overwrite").parquet(tables.batch_path("airline_state", batch_id))
-        decoded.unpersist()
     finally:
-        parsed.unpersist()
+        messages.unpersist()
 
 
 def start_fare_stream(spark: SparkSession, source: DataFrame, out_root: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -72,3 +73,15 @@ def test_only_one_whole_object_is_a_message(spark):
                                 "msg_offset bigint, producer_key string, sent_at timestamp, payload string")
     assert {r.msg_offset for r in M.decode_messages(raw).collect()} == set(range(len(good)))
     assert {r.msg_offset for r in M.quarantine_messages(raw).collect()} == set(range(len(good), len(good + bad)))
+
+
+def test_decoding_is_small_enough_to_be_compiled(spark, capsys):
+    # A message made up for this test.
+    raw = spark.createDataFrame([(0, "p", None, '{"price": 5.0}')],
+                                "msg_offset long, producer_key string, sent_at timestamp, payload string")
+    parsed = M.with_parsed(raw).persist()
+    M.well_formed(parsed).explain("codegen")
+    parsed.unpersist()
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java compiles no method of more than 8,000 bytes; it interprets each step of it for every row.
+    assert sizes and max(sizes) < 8000
