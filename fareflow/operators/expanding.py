@@ -258,7 +258,8 @@ def expanding_least_squares(df: DataFrame, features: Sequence[str], label: str,
         recs.append(key + [FINAL_BLOCK, state[0], state[1].tolist(), state[2].ravel().tolist()])
         return pd.DataFrame(recs, columns=group + [BLOCK, "n", "mean", "r"])
 
-    starts = summaries.groupBy(*group).applyInPandas(prefix, state_schema)
+    # One small state a block, which the scores and the final state both need: the blocks are summarised once.
+    starts = checkpointed(summaries.groupBy(*group).applyInPandas(prefix, state_schema))
 
     keep_types = _schema_of(base, keep)
     out_schema = ", ".join(gtypes + _schema_of(base, [order]) + keep_types

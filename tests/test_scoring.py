@@ -151,3 +151,11 @@ def test_hourly_error_matches_pandas(spark, sf0001, scored):
     got = S.stream_hourly_error(spark, sf0001).toPandas().set_index("window_start").sort_index()
     assert list(got.scored) == list(exp.scored)
     assert np.allclose(got.mse.to_numpy(), exp.mse.to_numpy(), rtol=1e-9)
+
+
+def test_final_state_does_not_summarise_the_rows_again(spark, capsys):
+    rows = spark.createDataFrame([(i, float(i % 3), 2.0 * (i % 3) + 1) for i in range(6)], "i long, x double, y double")
+    _, final = expanding_least_squares(rows, ["x"], "y", "i")
+    final.explain()
+    assert "InPandas" not in capsys.readouterr().out
+    assert final.first()["n"] == 6
