@@ -17,7 +17,8 @@ from fareflow.llm.text import utf8
 
 MAX_TOKENS = 2048
 SEPARATOR_ID = 0
-CACHED_WORDS = 700_000
+# A worker holds up to twice as many: those in use, and the earlier ones.
+CACHED_WORDS = 300_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 

@@ -12,6 +12,7 @@ import tracemalloc
 import zipfile
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -105,6 +106,19 @@ def test_fingerprint_links_connect_as_brute_force(spark):
     assert {f: found.get(f, f) for f in fps} == {f: top(f) for f in fps}
 
 
+def test_word_table_stays_small():
+    """Texts of ever new words; a stand-in for the tokenizer gives each the same ids."""
+    table = packing.WordIds(packing.default_tokenizer())
+    ids = SimpleNamespace(ids=[5, 6])
+    table.tokenizer = SimpleNamespace(encode=lambda word, add_special_tokens: ids)
+    tracemalloc.start()
+    for at in range(0, 1_000_000, 1000):
+        assert len(table.of(" ".join(map(str, range(at, at + 1000))).encode())) == 8000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6, peak
+
+
 def test_packing(docs, none):
     from tokenizers import Tokenizer
 
